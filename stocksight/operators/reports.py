@@ -72,7 +72,7 @@ def stock_health_by_region(mart: DataFrame) -> DataFrame:
 def critical_items_as_of(mart: DataFrame, as_of: dt.date, top: int = 10) -> DataFrame:
     """Per store, the `top` most urgent Critical items on the as-of date (ties at the cut included)."""
     w = Window.partitionBy("store_name").orderBy(
-        F.col("stock_left_in_days").asc_nulls_last(), F.col("name").asc_nulls_first()
+        F.col("stock_left_in_days").asc_nulls_last(), F.col("name").asc_nulls_last()
     )
     return (
         mart.filter((F.col("date") == F.lit(as_of).cast("date")) & (F.col("stock_health") == "Critical"))
@@ -251,7 +251,7 @@ def top_sellers_by_region(bronze_stores: DataFrame, outlet_category: DataFrame,
         .agg(F.sum("sales").alias("units"))
         .filter(F.col("units").isNotNull())
     )
-    w = Window.partitionBy("store_region", "month").orderBy(F.col("units").desc(), F.col("name").asc_nulls_first())
+    w = Window.partitionBy("store_region", "month").orderBy(F.col("units").desc(), F.col("name").asc_nulls_last())
     return (
         units.withColumn("sales_rank", F.rank().over(w))
         .filter(F.col("sales_rank") <= top)
