@@ -38,11 +38,31 @@ def to_sku(c) -> Column:
     return F.when(c.rlike(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"), F.trim(c).try_cast(SKU_TYPE))
 
 
+# Characters a plain decimal number can hold.  Spark's string-to-double cast
+# also accepts 'NaN', 'Infinity', hexadecimal floats and a trailing 'd' or 'f';
+# any such letter leaves a character outside this set.
+_NUMBER_CHARS = "0123456789.+-eE \t\n\r"
+
+
+def parsed_number(c) -> Column:
+    """Text to double when it is made of number characters and parses, else NULL.
+
+    Meant to be materialised once (one projection) and then checked with
+    `finite`; a single cast per value keeps the typing of wide rows cheap.
+    """
+    c = _col(c)
+    return F.when(F.translate(c, _NUMBER_CHARS, "") == "", c.try_cast("double"))
+
+
+def finite(c) -> Column:
+    """The value when it is a finite double, else NULL."""
+    c = _col(c)
+    return F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), c)
+
+
 def finite_double(c) -> Column:
     """A double only when the text is a finite number, else NULL ('', 'n/a', 'NaN', 'inf', '1,250.00')."""
-    c = _col(c)
-    v = F.when(c.rlike(_DECIMAL), c.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    return finite(parsed_number(c))
 
 
 def lenient_double(c) -> Column:

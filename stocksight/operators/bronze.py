@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocksight.functions import finite_double, strict_iso_date, to_sku
+from stocksight.functions.parse import finite, parsed_number, strict_iso_date, to_sku
 from stocksight.schema import (
     BRONZE_COLUMNS,
     BRONZE_KEY,
@@ -22,6 +22,7 @@ from stocksight.schema import (
     MEASURE_COLUMNS,
     TEXT_COLUMNS,
     TYPED_COLUMNS,
+    TYPED_MEASURES,
     snake,
 )
 
@@ -41,16 +42,19 @@ def typed_extract(raw: DataFrame) -> DataFrame:
         elif c == "SKU":
             e = to_sku(F.col(c))
         elif c in MEASURE_COLUMNS:
-            e = finite_double(F.col(c))
+            e = parsed_number(F.col(c))
         else:
             e = F.col(c)
         cols.append(e.alias(snake(c)))
     assert set(TEXT_COLUMNS) <= set(LANDED_COLUMNS)
-    return raw.select(
+    # Two projections: each text is cast once, then the finite check reads the
+    # cast value (Spark does not re-inline a non-trivial expression used twice).
+    parsed = raw.select(
         *cols,
         *[F.col(c) for c in LINEAGE_COLUMNS],
         F.col("House_Consumed_Cost").isNotNull().alias(HAS_HCC),
     )
+    return parsed.select(*[finite(c).alias(c) if c in TYPED_MEASURES else F.col(c) for c in parsed.columns])
 
 
 def winner_order() -> list[Column]:

@@ -13,9 +13,23 @@ from stocksight.schema import DIRECTORY_SCHEMA, MASTER_SCHEMAS, PAGES_SCHEMA, RA
 from stocksight.sources.storage import table_path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the cluster has cores.
+
+    A small table stored as one large row group reads as one split, and the
+    per-row typing after it would run in a single task.  A round-robin
+    repartition fixes that at the cost of one small shuffle; a large table
+    already scans in many splits and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_stock_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only raw layer: 37 landed text columns plus lineage."""
-    return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, "stock_raw"))
+    return spread(spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, "stock_raw")))
 
 
 def read_activity_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stocksight.functions import clean_item_name, name_key
 from stocksight.operators import bronze as B
@@ -62,10 +61,11 @@ def test_stock_metrics(spark):
         G.stock_left_days().alias("days"), G.suggested_indent().alias("indent"), G.stock_health().alias("band"),
         G.reported_adc().alias("reported"),
     ).collect()
+    def same(a, b):
+        return a is None and b is None or a is not None and b is not None and a == pytest.approx(b)
+
     for case, row in zip(METRIC_CASES, out):
-        assert (row["days"], row["indent"], row["band"]) == pytest.approx(case[3:]) or (
-            row["days"] == case[3] and row["indent"] == case[4] and row["band"] == case[5]
-        ), (case, row)
+        assert same(row["days"], case[3]) and same(row["indent"], case[4]) and row["band"] == case[5], (case, row)
     assert out[12]["reported"] == pytest.approx(0.08)
 
 
