@@ -16,14 +16,30 @@ from stocksight.schema import MASTER_ATTRIBUTES, RESOLVED_COLUMNS
 BROADCAST_MAX_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, small: bool | None = None) -> DataFrame:
     """Broadcast `df` only when it provably holds at most `max_rows` rows.
 
     The check reads at most `max_rows + 1` rows.  A larger side is returned
-    as is, and the planner (with AQE) picks a shuffle join for it.
+    as is, and the planner (with AQE) picks a shuffle join for it.  `small`
+    passes a bound already established (see `small_masters`).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
+
+
+def small_masters(masters: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, bool]:
+    """Which masters hold at most `max_rows` rows, from one job reading at most `max_rows + 1` rows of each.
+
+    A projection, filter, aggregate or deduplication of a master is no larger
+    than the master, so the bound carries over to what the joins broadcast.
+    """
+    parts = [m.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("master"), "n")
+             for name, m in masters.items()]
+    counts = parts[0]
+    for p in parts[1:]:
+        counts = counts.unionByName(p)
+    return {r["master"]: r["n"] <= max_rows for r in counts.collect()}
 
 
 def dedupe_store_master(master: DataFrame) -> DataFrame:
@@ -49,31 +65,32 @@ def dedupe_store_master(master: DataFrame) -> DataFrame:
     )
 
 
-def join_region(df: DataFrame, outlet_category: DataFrame) -> DataFrame:
+def join_region(df: DataFrame, outlet_category: DataFrame, small: bool | None = None) -> DataFrame:
     """Exact store name -> store_region (the master's location)."""
     m = outlet_category.select(F.col("store_name").alias("_k"), F.col("location").alias("store_region"))
-    return df.join(bounded_broadcast(m), df["store_name"] == m["_k"], "left").drop("_k")
+    return df.join(bounded_broadcast(m, small=small), df["store_name"] == m["_k"], "left").drop("_k")
 
 
-def join_item_category(df: DataFrame, item_category: DataFrame) -> DataFrame:
+def join_item_category(df: DataFrame, item_category: DataFrame, small: bool | None = None) -> DataFrame:
     """Exact raw item name -> criticality, frozen_ambient, case_size."""
     m = item_category.select(F.col("name").alias("_k"), "criticality", "frozen_ambient", "case_size")
-    return df.join(bounded_broadcast(m), df["name"] == m["_k"], "left").drop("_k")
+    return df.join(bounded_broadcast(m, small=small), df["name"] == m["_k"], "left").drop("_k")
 
 
-def join_item_volume(df: DataFrame, chest_freezer: DataFrame) -> DataFrame:
+def join_item_volume(df: DataFrame, chest_freezer: DataFrame, small: bool | None = None) -> DataFrame:
     """Exact raw item name -> litres of freezer space per unit."""
     m = chest_freezer.select(F.col("item_name").alias("_k"), "frozen_capacity_in_ltr_for_one_unit")
-    return df.join(bounded_broadcast(m), df["name"] == m["_k"], "left").drop("_k")
+    return df.join(bounded_broadcast(m, small=small), df["name"] == m["_k"], "left").drop("_k")
 
 
-def join_freezer_capacity(df: DataFrame, freezer_capacity: DataFrame) -> DataFrame:
+def join_freezer_capacity(df: DataFrame, freezer_capacity: DataFrame, small: bool | None = None) -> DataFrame:
     """Exact store name -> available freezer litres."""
     m = freezer_capacity.select(F.col("outlet_name").alias("_k"), "available_space_in_ltr")
-    return df.join(bounded_broadcast(m), df["store_name"] == m["_k"], "left").drop("_k")
+    return df.join(bounded_broadcast(m, small=small), df["store_name"] == m["_k"], "left").drop("_k")
 
 
-def join_store_master(df: DataFrame, store_master: DataFrame, deduped: bool = False) -> DataFrame:
+def join_store_master(df: DataFrame, store_master: DataFrame, deduped: bool = False,
+                      small: bool | None = None) -> DataFrame:
     """Case-insensitive but untrimmed store name -> outlet type, coaches, city, state.
 
     The master is deduplicated on the trimmed name but matched untrimmed, so a
@@ -86,13 +103,13 @@ def join_store_master(df: DataFrame, store_master: DataFrame, deduped: bool = Fa
         F.col("mode").alias("outlet_type"),
         "field_coach", "area_coach", "city", "state",
     )
-    return df.join(bounded_broadcast(m), F.upper(df["store_name"]) == m["_k"], "left").drop("_k")
+    return df.join(bounded_broadcast(m, small=small), F.upper(df["store_name"]) == m["_k"], "left").drop("_k")
 
 
-def join_indent_cycle(df: DataFrame, indent_cycle: DataFrame) -> DataFrame:
+def join_indent_cycle(df: DataFrame, indent_cycle: DataFrame, small: bool | None = None) -> DataFrame:
     """Exact store name -> last indent date and indent cycle length (days)."""
     m = indent_cycle.select(F.col("store_name").alias("_k"), "last_indent_date", "indent_cycle")
-    return df.join(bounded_broadcast(m), df["store_name"] == m["_k"], "left").drop("_k")
+    return df.join(bounded_broadcast(m, small=small), df["store_name"] == m["_k"], "left").drop("_k")
 
 
 def adc_window(frame_rows: int) -> Window:
@@ -119,13 +136,14 @@ def rolling_adc(df: DataFrame, windows: tuple[int, int] = (7, 28)) -> DataFrame:
 
 def resolve(bronze: DataFrame, masters: dict[str, DataFrame]) -> DataFrame:
     """Bronze rows with a store name, the six master attributes, then ADC 7 and 28."""
+    small = small_masters(masters)
     df = bronze.filter(F.col("store_name").isNotNull())
-    df = join_region(df, masters["outlet_category"])
-    df = join_item_category(df, masters["item_category"])
-    df = join_item_volume(df, masters["chest_freezer_data"])
-    df = join_freezer_capacity(df, masters["freezer_capacity_data"])
-    df = join_store_master(df, masters["store_master_data"])
-    df = join_indent_cycle(df, masters["indent_cycle_data"])
+    df = join_region(df, masters["outlet_category"], small["outlet_category"])
+    df = join_item_category(df, masters["item_category"], small["item_category"])
+    df = join_item_volume(df, masters["chest_freezer_data"], small["chest_freezer_data"])
+    df = join_freezer_capacity(df, masters["freezer_capacity_data"], small["freezer_capacity_data"])
+    df = join_store_master(df, masters["store_master_data"], small=small["store_master_data"])
+    df = join_indent_cycle(df, masters["indent_cycle_data"], small["indent_cycle_data"])
     df = rolling_adc(df)
     assert all(c in df.columns for c in MASTER_ATTRIBUTES)
     return df.select(*RESOLVED_COLUMNS)
