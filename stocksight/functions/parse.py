@@ -1,10 +1,10 @@
 """Typing of landed text.
 
-Spark's own casts are lenient in ways the warehouse contract is not: a bare
+Spark's own casts are lenient in ways the warehouse typing is not: a bare
 cast turns '2024' into a date, '1.5d' into a number and 'inf' into infinity.
 Each parser below therefore checks the text's shape with a regular expression
 first and casts only what passes, so a bad value becomes NULL (or 0 where the
-extract contract says so) instead of a wrong value or a failed job.
+extract rules say so) instead of a wrong value or a failed job.
 """
 
 from __future__ import annotations

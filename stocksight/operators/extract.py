@@ -1,4 +1,4 @@
-"""Extract: from point-of-sale API pages to the 37-column landing contract.
+"""Extract: from point-of-sale API pages to the 37-column landing layout.
 
 Page bodies are JSON text.  They are parsed once into a VARIANT, so dirty
 shapes (truncated JSON, a string where an array belongs, NULL elements,
@@ -173,7 +173,7 @@ def join_store_name(records: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def conform_landing(named_records: DataFrame) -> DataFrame:
-    """Records (with store name) to the 37-column landing contract, measures coerced.
+    """Records (with store name) to the 37-column landing layout, measures coerced.
 
     Text fields: a JSON string as is, another scalar as its text, missing or
     NULL as ''.  Measures that do not parse, or are NaN, missing or NULL, are 0.

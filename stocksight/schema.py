@@ -1,17 +1,17 @@
-"""Column contracts for every layer of the inventory warehouse.
+"""Column layouts for every layer of the inventory warehouse.
 
 The point-of-sale extract lands 37 text columns per store, item and business
 date.  Bronze types them and renames them to lower snake case; silver adds
 master attributes and consumption averages; gold reshapes them into a star
 schema and a reporting mart.  Keeping the names here, once, lets every
-operator select in contract order.
+operator select in layout order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# The 37 landed columns, in the landing contract's order.
+# The 37 landed columns, in the landing layout's order.
 LANDED_COLUMNS = [
     "Date", "Store_Name", "Store_Code", "Branch_Labels", "SKU", "TYPE", "Category", "NAME",
     "MEASURING_UNIT", "Opening_Balance", "Opening_Cost", "Closing_Balance", "Closing_Cost",

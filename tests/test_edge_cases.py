@@ -290,7 +290,7 @@ def test_pivot_sums_exact_types_and_keeps_rows(spark):
     assert len(exploded) == 6
 
 
-def test_conform_landing_contract(spark):
+def test_conform_landing_layout(spark):
     body = {"data": [{"skuCode": 7, "itemName": "Oat Milk", "openingBalance": "n/a", "closingBalance": "12.5",
                       "Returns": 2, "StoreCode": "WRONG", "Date": "1999-01-01",
                       "activities": [{"type": "Shrinkage", "quantity": 1, "cost": 3}]}]}
