@@ -112,13 +112,15 @@ def join_indent_cycle(df: DataFrame, indent_cycle: DataFrame, small: bool | None
     return df.join(bounded_broadcast(m, small=small), df["store_name"] == m["_k"], "left").drop("_k")
 
 
-def adc_window(frame_rows: int) -> Window:
-    """Per store and raw item name, by date then SKU (NULLs last), the row and the rows before it."""
-    return (
-        Window.partitionBy("store_name", "name")
-        .orderBy(F.col("date").asc_nulls_last(), F.col("sku").asc_nulls_last())
-        .rowsBetween(-(frame_rows - 1), 0)
-    )
+def adc_window(frame_rows: int, ties: list[str] | None = None) -> Window:
+    """Per store and raw item name, by date then SKU (NULLs last), the row and the rows before it.
+
+    `ties` orders rows that share store, item, date and SKU (copies a repeated
+    master key fans out), so each copy gets the same averages on every run.
+    """
+    order = [F.col("date").asc_nulls_last(), F.col("sku").asc_nulls_last()]
+    order += [F.col(c).asc_nulls_last() for c in ties or []]
+    return Window.partitionBy("store_name", "name").orderBy(*order).rowsBetween(-(frame_rows - 1), 0)
 
 
 def rolling_adc(df: DataFrame, windows: tuple[int, int] = (7, 28)) -> DataFrame:
@@ -126,11 +128,13 @@ def rolling_adc(df: DataFrame, windows: tuple[int, int] = (7, 28)) -> DataFrame:
 
     Frames count rows, not days, so gaps are skipped and short frames at the
     start are allowed.  Both frames share one ordering, so Spark plans one
-    shuffle, one sort and one window operator for the pair.
+    shuffle, one sort and one window operator for the pair.  Master
+    attributes present on the rows break ties between fanned-out copies.
     """
     short, long_ = windows
-    return df.withColumn("adc_7_days", F.avg("sales").over(adc_window(short))).withColumn(
-        "adc_28_days", F.avg("sales").over(adc_window(long_))
+    ties = [c for c in MASTER_ATTRIBUTES if c in df.columns]
+    return df.withColumn("adc_7_days", F.avg("sales").over(adc_window(short, ties))).withColumn(
+        "adc_28_days", F.avg("sales").over(adc_window(long_, ties))
     )
 
 
