@@ -25,12 +25,17 @@ def surrogate_keys(df: DataFrame) -> DataFrame:
     })
 
 
-def conformed_distinct(resolved: DataFrame) -> DataFrame:
+def conformed_distinct(resolved: DataFrame, clean_names_first: bool = False) -> DataFrame:
     """Resolved rows without lineage or placeholder stores, cleaned and keyed, exact duplicates removed.
 
-    Keys are computed before the name is cleaned.  `distinct` is one shuffle on
+    Keys are computed before the name is cleaned, so quote or spacing variants
+    of one name keep different product keys; `clean_names_first` hashes the
+    cleaned name instead, giving them one key.  `distinct` is one shuffle on
     all 55 columns with map-side partial deduplication.
     """
     df = exclude_stores(resolved)
-    df = surrogate_keys(df).withColumn("name", clean_item_name(F.col("name")))
+    if clean_names_first:
+        df = surrogate_keys(df.withColumn("name", clean_item_name(F.col("name"))))
+    else:
+        df = surrogate_keys(df).withColumn("name", clean_item_name(F.col("name")))
     return df.select(*CONFORMED_COLUMNS).distinct()

@@ -290,3 +290,19 @@ def fetch_gate(outcomes: DataFrame, run_date: dt.date, max_failure_percent: floa
         "attempts", "failures", "rows",
         g["failure_percent"].alias("failure_percent"), g["verdict"].alias("verdict"), g["reason"].alias("reason"),
     )
+
+
+def fetch_gate_per_date(outcomes: DataFrame, max_failure_percent: float = 10.0) -> DataFrame:
+    """The fetch gate judged per requested date rather than for the whole run.
+
+    A run-level gate lets one date fail entirely in a long window and still
+    pass; judged per date, that date aborts on its own.
+    """
+    per_day = outcomes.groupBy("run_date", "day").agg(
+        F.count("request_id").alias("attempts"),
+        F.count_if("failed").alias("failures"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
+    )
+    g = gate_columns(F.col("attempts"), F.col("failures"), F.col("rows"), max_failure_percent)
+    return per_day.select("run_date", "day", "attempts", "failures", "rows",
+                          *[v.alias(k) for k, v in g.items()])

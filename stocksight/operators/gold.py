@@ -42,7 +42,8 @@ def suggested_indent(policy: Policy = DEFAULT_POLICY) -> Column:
     region = F.col("store_region")
     skip = policy.pick(region, "no_order_above")
     target = policy.pick(region, "target_cover_days")
-    need = round_half_away(F.abs(F.col("adc_7_days") * target - F.col("closing_balance")))
+    gap = F.col("adc_7_days") * target - F.col("closing_balance")
+    need = round_half_away(F.greatest(gap, F.lit(0.0)) if policy.clamp_at_zero else F.abs(gap))
     return F.when(policy.has_policy(region), F.when(cover_days() > skip, F.lit(0.0)).otherwise(need))
 
 

@@ -90,20 +90,29 @@ def join_freezer_capacity(df: DataFrame, freezer_capacity: DataFrame, small: boo
 
 
 def join_store_master(df: DataFrame, store_master: DataFrame, deduped: bool = False,
-                      small: bool | None = None) -> DataFrame:
+                      small: bool | None = None, trim_keys: bool = False) -> DataFrame:
     """Case-insensitive but untrimmed store name -> outlet type, coaches, city, state.
 
     The master is deduplicated on the trimmed name but matched untrimmed, so a
     padded winning row matches nothing; each name keeps one row, so no bronze
-    row is multiplied.
+    row is multiplied.  `trim_keys` matches on the trimmed names instead, so a
+    padded winner still matches.
     """
     m = store_master if deduped else dedupe_store_master(store_master)
+    norm = (lambda c: F.upper(F.trim(c))) if trim_keys else F.upper
     m = m.select(
-        F.upper("outlet_name").alias("_k"),
+        norm(F.col("outlet_name")).alias("_k"),
         F.col("mode").alias("outlet_type"),
         "field_coach", "area_coach", "city", "state",
     )
-    return df.join(bounded_broadcast(m, small=small), F.upper(df["store_name"]) == m["_k"], "left").drop("_k")
+    return df.join(bounded_broadcast(m, small=small), norm(df["store_name"]) == m["_k"], "left").drop("_k")
+
+
+def dedupe_master(master: DataFrame) -> DataFrame:
+    """One row per exact first-column key, the smallest row by all columns (NULLs last): a total, stable pick."""
+    key = master.columns[0]
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in master.columns])
+    return master.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
 def join_indent_cycle(df: DataFrame, indent_cycle: DataFrame, small: bool | None = None) -> DataFrame:
@@ -138,15 +147,23 @@ def rolling_adc(df: DataFrame, windows: tuple[int, int] = (7, 28)) -> DataFrame:
     )
 
 
-def resolve(bronze: DataFrame, masters: dict[str, DataFrame]) -> DataFrame:
-    """Bronze rows with a store name, the six master attributes, then ADC 7 and 28."""
+def resolve(bronze: DataFrame, masters: dict[str, DataFrame], dedupe_masters: bool = False,
+            trim_keys: bool = False) -> DataFrame:
+    """Bronze rows with a store name, the six master attributes, then ADC 7 and 28.
+
+    By default repeated master keys multiply rows, as the warehouse always
+    did; `dedupe_masters` keeps one row per key of every master first, so no
+    row is multiplied.  `trim_keys` matches the store master on trimmed names.
+    """
     small = small_masters(masters)
+    if dedupe_masters:
+        masters = {n: (m if n == "store_master_data" else dedupe_master(m)) for n, m in masters.items()}
     df = bronze.filter(F.col("store_name").isNotNull())
     df = join_region(df, masters["outlet_category"], small["outlet_category"])
     df = join_item_category(df, masters["item_category"], small["item_category"])
     df = join_item_volume(df, masters["chest_freezer_data"], small["chest_freezer_data"])
     df = join_freezer_capacity(df, masters["freezer_capacity_data"], small["freezer_capacity_data"])
-    df = join_store_master(df, masters["store_master_data"], small=small["store_master_data"])
+    df = join_store_master(df, masters["store_master_data"], small=small["store_master_data"], trim_keys=trim_keys)
     df = join_indent_cycle(df, masters["indent_cycle_data"], small["indent_cycle_data"])
     df = rolling_adc(df)
     assert all(c in df.columns for c in MASTER_ATTRIBUTES)

@@ -105,9 +105,13 @@ def build_bronze_incremental(
     bronze_path: str,
     staging_path: str,
     lookback_days: int = 8,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Upsert raw rows loaded within the lookback into bronze; nothing is deleted.
 
+    `full_refresh` rebuilds bronze from all raw rows instead, which also picks
+    up restatements older than the lookback.
+
     The lookback bound is the newest load date already in bronze minus
     `lookback_days`, applied as a literal so load-date partitions prune.  Per
     key (NULL-safe) the batch winner replaces the stored row or is inserted.
@@ -115,7 +119,7 @@ def build_bronze_incremental(
     batch gives the same table.
     """
     target = read_bronze(spark, bronze_path)
-    if is_empty(target):
+    if full_refresh or is_empty(target):
         return build_bronze_full(spark, raw, bronze_path)
     newest = latest_date(target, "_load_dt")
     if newest is None:
@@ -175,6 +179,10 @@ def build_warehouse(
     policy: Policy = DEFAULT_POLICY,
     run_ts: dt.datetime | None = None,
     publish_on_failure: bool = True,
+    full_refresh: bool = False,
+    dedupe_masters: bool = False,
+    trim_keys: bool = False,
+    clean_names_first: bool = False,
 ) -> DataFrame:
     """The daily modelling run; returns the check report and raises `ChecksFailed` after it on failure.
 
@@ -182,13 +190,15 @@ def build_warehouse(
     the declared checks run on conformed and on the gold plans before gold is
     published; the report is written; gold is written (unless
     `publish_on_failure` is False and a check failed); then a failed check
-    fails the job.
+    fails the job.  The remaining flags are opt-in corrections passed to the
+    layers (see `build_bronze_incremental`, `resolve`, `conformed_distinct`).
     """
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     root = root.rstrip("/")
-    bronze = build_bronze_incremental(spark, raw, f"{root}/bronze/item_balance", f"{root}/staging/bronze")
-    resolved = write_table(resolve(bronze, masters), f"{root}/silver/resolved")
-    conformed = write_table(conformed_distinct(resolved), f"{root}/silver/conformed")
+    bronze = build_bronze_incremental(spark, raw, f"{root}/bronze/item_balance", f"{root}/staging/bronze",
+                                      full_refresh=full_refresh)
+    resolved = write_table(resolve(bronze, masters, dedupe_masters, trim_keys), f"{root}/silver/resolved")
+    conformed = write_table(conformed_distinct(resolved, clean_names_first), f"{root}/silver/conformed")
     as_of = as_of or latest_date(conformed)
     gold = {
         "fact_item_balance": fact_item_balance(conformed),

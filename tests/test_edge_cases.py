@@ -338,3 +338,42 @@ def test_fetch_gate(spark, attempts, failures, rows, verdict, reason):
     df = spark.createDataFrame(outcomes, "run_date date, day date, request_id long, rows long, failed boolean")
     g = X.fetch_gate(df, D(2024, 5, 10)).first()
     assert (g.verdict, g.reason) == (verdict, reason)
+
+
+# ------------------------------------------------------------------ opt-in corrections
+
+
+def test_clamp_at_zero_policy(spark):
+    from stocksight.policy import Policy
+
+    df = spark.createDataFrame([("Central Warehouse", 40.0, 0.0), ("Central Warehouse", 100.0, 10.0)],
+                               "store_region string, closing_balance double, adc_7_days double")
+    default = [r[0] for r in df.select(G.suggested_indent()).collect()]
+    clamped = [r[0] for r in df.select(G.suggested_indent(Policy(clamp_at_zero=True))).collect()]
+    assert default == [40.0, 150.0] and clamped == [0.0, 150.0]
+
+
+def test_trim_keys_and_dedupe_masters(spark):
+    sm = spark.createDataFrame([(" Oslo Mall", "Kiosk", None, None, "Oslo", None)],
+                               MASTER_SCHEMAS["store_master_data"])
+    df = spark.createDataFrame([("Oslo Mall",)], "store_name string")
+    assert S.join_store_master(df, sm, trim_keys=True).first()["outlet_type"] == "Kiosk"
+    oc = spark.createDataFrame([("Oslo", "Metro Region"), ("Oslo", "Remote Region")], MASTER_SCHEMAS["outlet_category"])
+    assert [tuple(r) for r in S.dedupe_master(oc).collect()] == [("Oslo", "Metro Region")]
+
+
+def test_clean_names_first_gives_one_key(spark):
+    bronze = B.latest_version(B.typed_extract(raw_rows(spark, [
+        {"SKU": "1", "NAME": "Oat Milk"}, {"SKU": "2", "NAME": '"Oat  Milk"'}])))
+    masters = {n: spark.createDataFrame([], s) for n, s in MASTER_SCHEMAS.items()}
+    resolved = S.resolve(bronze, masters)
+    assert conformed_distinct(resolved).select("product_key").distinct().count() == 2
+    assert conformed_distinct(resolved, clean_names_first=True).select("product_key").distinct().count() == 1
+
+
+def test_fetch_gate_per_date(spark):
+    outcomes = [(D(2024, 5, 10), D(2024, 5, d), d * 10 + i, 1, d == 1) for d in range(1, 11) for i in range(10)]
+    df = spark.createDataFrame(outcomes, "run_date date, day date, request_id long, rows long, failed boolean")
+    assert X.fetch_gate(df, D(2024, 5, 10)).first()["verdict"] == "pass"
+    per_day = {r.day: r.verdict for r in X.fetch_gate_per_date(df).collect()}
+    assert per_day[D(2024, 5, 1)] == "abort" and per_day[D(2024, 5, 2)] == "pass"
