@@ -1,0 +1,128 @@
+"""Row-frame rolling means that stay balanced when one series holds a large share of all rows.
+
+A window partitioned by series sends each whole series to one task.  Here
+the rows are instead range-partitioned on (series, order), so a heavy series
+is split over many tasks; each task then needs only the last `max_frame - 1`
+rows of its first series from the partitions before it.  Those tails (at most
+`max_frame - 1` rows per partition) are gathered once and shipped to the
+tasks, which compute the frames with NumPy over Arrow batches.
+
+The sums run oldest row first, exactly as Spark's sliding row frame adds
+them, so the results equal `avg(value) OVER (... ROWS BETWEEN n PRECEDING AND
+CURRENT ROW)` bit for bit.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_PID = "_rolling_pid"
+
+
+def _key(values) -> tuple:
+    return tuple(None if (v is None or (isinstance(v, float) and math.isnan(v))) else v for v in values)
+
+
+def _series_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """Row positions where a new series starts in rows sorted by series (NULL keys equal)."""
+    k = pdf[keys].astype(object)
+    same = (k.eq(k.shift()) | (k.isna() & k.shift().isna())).all(axis=1).to_numpy()
+    same[0] = False
+    return np.flatnonzero(~same)
+
+
+def _frame_means(values: np.ndarray, frame: int) -> np.ndarray:
+    """Mean of the non-NaN values over each row and the `frame - 1` rows before it; NaN when none."""
+    n = len(values)
+    acc = np.zeros(n)
+    cnt = np.zeros(n)
+    for back in range(frame - 1, -1, -1):
+        shifted = np.full(n, np.nan)
+        if back < n:
+            shifted[back:] = values[: n - back]
+        ok = ~np.isnan(shifted)
+        acc = np.where(ok, acc + np.where(ok, shifted, 0.0), acc)
+        cnt += ok
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return np.where(cnt > 0, acc / np.where(cnt > 0, cnt, 1), np.nan)
+
+
+def rolling_means_balanced(
+    df: DataFrame,
+    keys: list[str],
+    order: list,
+    value: str,
+    frames: dict[str, int],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add one column per `frames` entry: the mean of `value` over that many rows ending at each row.
+
+    `order` holds sort expressions (with their NULL placement) that order rows
+    within a series.  The range-partitioned rows are checkpointed, so the tail
+    pass and the compute pass see the same partitions.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort).withColumn(_PID, F.spark_partition_id())
+    ranged = ranged.checkpoint()
+    carry = max(frames.values()) - 1
+
+    def tails(batches):
+        frames_ = [b for b in batches if not b.empty]
+        if not frames_:
+            return
+        pdf = pd.concat(frames_, ignore_index=True)
+        starts = _series_starts(pdf, keys)
+        last = starts[-1]
+        vals = pdf[value].astype(float).to_numpy()[last:]
+        yield pd.DataFrame({"pid": [int(pdf[_PID].iloc[0])], "key": [repr(_key(pdf.loc[last, keys]))],
+                            "vals": [list(vals[-carry:]) if carry else []], "whole": [last == 0]})
+
+    tail_schema = "pid int, key string, vals array<double>, whole boolean"
+    tail_rows = ranged.select(_PID, *keys, value).mapInPandas(tails, tail_schema).collect()
+    tail_by_pid = {r["pid"]: (r["key"], list(r["vals"]), r["whole"]) for r in tail_rows}
+
+    def carry_in(pid: int, key) -> list[float]:
+        got: list[float] = []
+        q = pid - 1
+        while q >= 0 and len(got) < carry:
+            t = tail_by_pid.get(q)
+            if t is None:
+                q -= 1
+                continue
+            if t[0] != repr(key):
+                break
+            got = t[1] + got
+            if not t[2]:
+                break
+            q -= 1
+        return got[-carry:] if carry else []
+
+    out_schema = T.StructType(ranged.schema.fields + [T.StructField(c, T.DoubleType()) for c in frames])
+
+    def compute(batches):
+        frames_ = [b for b in batches if not b.empty]
+        if not frames_:
+            return
+        pdf = pd.concat(frames_, ignore_index=True)
+        pid = int(pdf[_PID].iloc[0])
+        values = pdf[value].astype(float).to_numpy()
+        starts = list(_series_starts(pdf, keys)) + [len(pdf)]
+        result = {c: np.empty(len(pdf)) for c in frames}
+        for s, e in zip(starts[:-1], starts[1:]):
+            prefix = carry_in(pid, _key(pdf.loc[s, keys])) if s == 0 else []
+            series = np.concatenate([np.array(prefix, dtype=float), values[s:e]])
+            for c, frame in frames.items():
+                result[c][s:e] = _frame_means(series, frame)[len(prefix):]
+        for c in frames:
+            pdf[c] = result[c]
+        yield pdf
+
+    return ranged.mapInPandas(compute, out_schema).drop(_PID)

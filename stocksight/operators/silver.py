@@ -132,28 +132,43 @@ def adc_window(frame_rows: int, ties: list[str] | None = None) -> Window:
     return Window.partitionBy("store_name", "name").orderBy(*order).rowsBetween(-(frame_rows - 1), 0)
 
 
-def rolling_adc(df: DataFrame, windows: tuple[int, int] = (7, 28)) -> DataFrame:
+def rolling_adc(df: DataFrame, windows: tuple[int, int] = (7, 28), balanced: bool = False) -> DataFrame:
     """Average daily consumption: mean non-NULL sales over the last 7 and 28 observed rows.
 
     Frames count rows, not days, so gaps are skipped and short frames at the
     start are allowed.  Both frames share one ordering, so Spark plans one
     shuffle, one sort and one window operator for the pair.  Master
     attributes present on the rows break ties between fanned-out copies.
+
+    A series is one window partition, i.e. one task.  With `balanced`, rows
+    are range-partitioned instead, so a series holding a large share of all
+    rows is split over many tasks (see `stocksight.operators.rolling`); the
+    results are the same.
     """
     short, long_ = windows
     ties = [c for c in MASTER_ATTRIBUTES if c in df.columns]
+    if balanced:
+        from stocksight.operators.rolling import rolling_means_balanced
+
+        order = [F.col("date").asc_nulls_last(), F.col("sku").asc_nulls_last()]
+        order += [F.col(c).asc_nulls_last() for c in ties]
+        out = rolling_means_balanced(df, ["store_name", "name"], order, "sales",
+                                     {"adc_7_days": short, "adc_28_days": long_})
+        return out
     return df.withColumn("adc_7_days", F.avg("sales").over(adc_window(short, ties))).withColumn(
         "adc_28_days", F.avg("sales").over(adc_window(long_, ties))
     )
 
 
 def resolve(bronze: DataFrame, masters: dict[str, DataFrame], dedupe_masters: bool = False,
-            trim_keys: bool = False) -> DataFrame:
+            trim_keys: bool = False, balanced_series: bool = False) -> DataFrame:
     """Bronze rows with a store name, the six master attributes, then ADC 7 and 28.
 
     By default repeated master keys multiply rows, as the warehouse always
     did; `dedupe_masters` keeps one row per key of every master first, so no
     row is multiplied.  `trim_keys` matches the store master on trimmed names.
+    `balanced_series` computes the averages range-partitioned, for data where
+    one store and item series holds a large share of all rows.
     """
     small = small_masters(masters)
     if dedupe_masters:
@@ -165,6 +180,6 @@ def resolve(bronze: DataFrame, masters: dict[str, DataFrame], dedupe_masters: bo
     df = join_freezer_capacity(df, masters["freezer_capacity_data"], small["freezer_capacity_data"])
     df = join_store_master(df, masters["store_master_data"], small=small["store_master_data"], trim_keys=trim_keys)
     df = join_indent_cycle(df, masters["indent_cycle_data"], small["indent_cycle_data"])
-    df = rolling_adc(df)
+    df = rolling_adc(df, balanced=balanced_series)
     assert all(c in df.columns for c in MASTER_ATTRIBUTES)
     return df.select(*RESOLVED_COLUMNS)

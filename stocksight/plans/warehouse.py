@@ -183,6 +183,7 @@ def build_warehouse(
     dedupe_masters: bool = False,
     trim_keys: bool = False,
     clean_names_first: bool = False,
+    balanced_series: bool = False,
 ) -> DataFrame:
     """The daily modelling run; returns the check report and raises `ChecksFailed` after it on failure.
 
@@ -197,7 +198,7 @@ def build_warehouse(
     root = root.rstrip("/")
     bronze = build_bronze_incremental(spark, raw, f"{root}/bronze/item_balance", f"{root}/staging/bronze",
                                       full_refresh=full_refresh)
-    resolved = write_table(resolve(bronze, masters, dedupe_masters, trim_keys), f"{root}/silver/resolved")
+    resolved = write_table(resolve(bronze, masters, dedupe_masters, trim_keys, balanced_series), f"{root}/silver/resolved")
     conformed = write_table(conformed_distinct(resolved, clean_names_first), f"{root}/silver/conformed")
     as_of = as_of or latest_date(conformed)
     gold = {

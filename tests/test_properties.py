@@ -207,3 +207,33 @@ def test_stream_to_bronze_survives_restarts_and_equals_full_build(spark, sf001):
     got = W.read_bronze(spark, bronze)
     full = B.latest_version(B.typed_extract(raw))
     assert sorted(map(str, got.collect())) == sorted(map(str, full.collect()))
+
+
+def test_balanced_rolling_adc_equals_window(spark, sf001):
+    from stocksight.operators import silver as S
+    from stocksight.plans import layers as L
+    from stocksight.sources.tables import read_masters
+
+    bronze = L.bronze_full(spark, sf001)
+    masters = read_masters(spark, sf001)
+    plain = S.resolve(bronze, masters)
+    balanced = S.resolve(bronze, masters, balanced_series=True)
+    assert sorted(map(str, plain.collect())) == sorted(map(str, balanced.collect()))
+
+
+def test_balanced_rolling_splits_a_hot_series(spark):
+    from stocksight.operators.rolling import rolling_means_balanced
+    from stocksight.operators.silver import rolling_adc
+
+    rng = random.Random(11)
+    rows = [("Hot", "Cone", D(2020, 1, 1) + dt.timedelta(days=i), 1, rng.choice([None, 1.5, 2.25, 7.0, -1.0]))
+            for i in range(3000)]
+    rows += [("Cold", "Cup", D(2020, 1, 1) + dt.timedelta(days=i), 2, float(i)) for i in range(40)]
+    df = spark.createDataFrame(rows, "store_name string, name string, date date, sku int, sales double")
+    order = [F.col("date").asc_nulls_last(), F.col("sku").asc_nulls_last()]
+    balanced = rolling_means_balanced(df, ["store_name", "name"], order, "sales",
+                                      {"adc_7_days": 7, "adc_28_days": 28}, num_partitions=16)
+    # The hot series really is spread over several tasks.
+    spread = balanced.filter(F.col("store_name") == "Hot").select(F.spark_partition_id()).distinct().count()
+    assert spread > 4
+    assert sorted(map(str, balanced.collect())) == sorted(map(str, rolling_adc(df).collect()))
