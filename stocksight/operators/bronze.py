@@ -57,23 +57,38 @@ def typed_extract(raw: DataFrame) -> DataFrame:
     return parsed.select(*[finite(c).alias(c) if c in TYPED_MEASURES else F.col(c) for c in parsed.columns])
 
 
-def winner_order() -> list[Column]:
-    """Newest load first (NULL load date first), then newest ingestion, then the
-    complete payload, then store code, then every other typed column so that
-    the order is total; the source file breaks the last tie."""
+def _winner_spec() -> list[tuple[str, bool, bool]]:
+    """(column, descending, NULLs first) for each term of the winner order."""
     rest = [c for c in TYPED_COLUMNS if c not in BRONZE_KEY and c != "store_code"]
     return (
-        [
-            F.col("_load_dt").desc_nulls_first(),
-            F.col("_ingested_at").desc_nulls_first(),
-            F.col(HAS_HCC).desc_nulls_last(),
-            F.col("store_code").asc_nulls_first(),
-        ]
-        + [F.col(c).asc_nulls_first() for c in rest]
-        + [F.col("_source_file").asc_nulls_first()]
+        [("_load_dt", True, True), ("_ingested_at", True, True), (HAS_HCC, True, False),
+         ("store_code", False, True)]
+        + [(c, False, True) for c in rest]
+        + [("_source_file", False, True)]
     )
 
 
+def _order(spec, reverse: bool = False) -> list[Column]:
+    out = []
+    for col, desc, nulls_first in spec:
+        if reverse:
+            desc, nulls_first = not desc, not nulls_first
+        c = F.col(col)
+        if desc:
+            out.append(c.desc_nulls_first() if nulls_first else c.desc_nulls_last())
+        else:
+            out.append(c.asc_nulls_first() if nulls_first else c.asc_nulls_last())
+    return out
+
+
+def winner_order(reverse: bool = False) -> list[Column]:
+    """Newest load first (NULL load date first), then newest ingestion, then the
+    complete payload, then store code, then every other typed column so that
+    the order is total; the source file breaks the last tie.  `reverse` gives
+    the exact opposite order (the version ranking last comes first)."""
+    return _order(_winner_spec(), reverse)
+
+
 def latest_version(typed: DataFrame, keep_flag: bool = False) -> DataFrame:
     """One row per (date, store_name, sku), NULLs equal, the first by `winner_order`.
 

@@ -25,22 +25,31 @@ def restatement_audit(typed: DataFrame) -> DataFrame:
 
     versions counts distinct typed rows (lineage ignored, NULLs equal); the
     surviving version is the bronze winner and the first is the one ranking
-    last in the same order.
+    last in the same order.  Every part reduces map-side before its shuffle
+    (top-1 group limits, partial aggregates, a distinct), so a key with very
+    many versions never lands whole in one task; the parts, one row per key
+    each, are then joined on the key.
     """
-    w = Window.partitionBy(*BRONZE_KEY).orderBy(*winner_order())
-    ranked = typed.withColumn("_rn", F.row_number().over(w)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*BRONZE_KEY))
-    )
-    versions = F.count_distinct(F.struct(*[F.col(c) for c in TYPED_COLUMNS]))
-    out = ranked.groupBy(*BRONZE_KEY).agg(
+    def top_sales(reverse: bool, name: str) -> DataFrame:
+        w = Window.partitionBy(*BRONZE_KEY).orderBy(*winner_order(reverse))
+        return (typed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+                .select(*BRONZE_KEY, F.col("sales").alias(name)))
+
+    stats = typed.groupBy(*BRONZE_KEY).agg(
         F.count(F.lit(1)).alias("loads"),
-        versions.alias("versions"),
         F.min("_ingested_at").alias("first_ingested_at"),
         F.max("_ingested_at").alias("last_ingested_at"),
-        F.first(F.when(F.col("_rn") == F.col("_n"), F.col("sales")), ignorenulls=True).alias("first_sales"),
-        F.first(F.when(F.col("_rn") == 1, F.col("sales")), ignorenulls=True).alias("latest_sales"),
     )
-    return out.filter("versions > 1").withColumn("sales_change", F.col("latest_sales") - F.col("first_sales"))
+    versions = (typed.select(*BRONZE_KEY, *[c for c in TYPED_COLUMNS if c not in BRONZE_KEY])
+                .distinct().groupBy(*BRONZE_KEY).agg(F.count(F.lit(1)).alias("versions"))
+                .filter("versions > 1"))
+    out = versions
+    for part in (stats, top_sales(True, "first_sales"), top_sales(False, "latest_sales")):
+        part = part.select(*[F.col(k).alias(f"_r_{k}") for k in BRONZE_KEY],
+                           *[c for c in part.columns if c not in BRONZE_KEY])
+        cond = [out[k].eqNullSafe(part[f"_r_{k}"]) for k in BRONZE_KEY]
+        out = out.join(part, cond, "inner").drop(*[f"_r_{k}" for k in BRONZE_KEY])
+    return out.withColumn("sales_change", F.col("latest_sales") - F.col("first_sales"))
 
 
 def late_arrivals(typed: DataFrame, lookback_days: int = 8) -> DataFrame:
@@ -107,14 +116,16 @@ def stockout_runs(bronze_stores: DataFrame) -> DataFrame:
 def dead_stock(resolved: DataFrame) -> DataFrame:
     """Items held (closing > 0) but unsold over the last 28 reported rows (ADC 28 = 0), at their latest report.
 
-    The latest-date window partitions by (store, name, sku), which the rolling
-    ADC's (store, name) partitioning already satisfies.
+    The latest date per (store, name, sku) is a partial aggregate; rows of that
+    date are found with a NULL-safe join, so no group is gathered in one task.
     """
+    keys = ["store_name", "name", "sku"]
     df = resolved.filter(F.col("date").isNotNull())
-    latest = F.max("date").over(Window.partitionBy("store_name", "name", "sku"))
-    last = df.withColumn("_latest", latest).filter(F.col("date") == F.col("_latest"))
+    latest = df.groupBy(*[F.col(k).alias(f"_r_{k}") for k in keys]).agg(F.max("date").alias("_latest"))
+    cond = [df[k].eqNullSafe(latest[f"_r_{k}"]) for k in keys] + [df["date"] == latest["_latest"]]
+    last = df.join(latest, cond, "inner").select(*df.columns)
     return (
-        last.groupBy("store_name", "name", "sku")
+        last.groupBy(*keys)
         .agg(
             F.max(F.coalesce((F.col("adc_28_days") == 0) & (F.col("closing_balance") > 0), F.lit(False)))
             .alias("_dead"),
