@@ -130,3 +130,81 @@ def test_fetch_summary_matches_python(spark, folder):
     expected.append((None, *[sum(v[i] for v in per_day.values()) for i in range(3)]))
     got = rows_of([tuple(r) for r in Q.fetch_summary(spark, data_dir).collect()])
     assert got == rows_of(expected)
+
+
+def _latest_run_requests(data_dir):
+    by_req = pages_by_request(data_dir)
+    run = max(p[1] for pages in by_req.values() for p in pages)
+    return run, {r: pages for r, pages in by_req.items() if pages[0][1] == run}
+
+
+def _gate(reqs) -> bool:
+    attempts = len(reqs)
+    failures = sum(any(not ok for _, ok, _ in scan(p)) for p in reqs.values())
+    rows = sum(sum(isinstance(x, dict) for x in b["data"]) for p in reqs.values() for _, ok, b in scan(p)
+               if ok and isinstance(b.get("data"), list))
+    if attempts == 0 or failures / attempts * 100 > 10 or (rows == 0 and failures > 0):
+        return False
+    return True
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_extract_to_landing_and_dry_run_match_python(spark, folder):
+    import datetime as dt
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    run, reqs = _latest_run_requests(data_dir)
+    window = {(run - dt.timedelta(days=k)).isoformat() for k in range(1, 6)}
+    # Records of the latest run only, counted from that run's requests.
+    expected = []
+    for pages in reqs.values():
+        for p, ok, body in scan(pages):
+            if ok and isinstance(body.get("data"), list):
+                expected += [1 for x in body["data"] if isinstance(x, dict)]
+    passed = _gate(reqs)
+    landed = Q.extract_to_landing(spark, data_dir)
+    assert landed.count() == (len(expected) if passed else 0)
+    dry = {r.business_date.isoformat(): r for r in Q.dry_run_extract(spark, data_dir).collect()}
+    assert set(dry) == window
+    assert all(r.gate_passed == passed for r in dry.values())
+    assert sum(r.rows for r in dry.values()) == len(expected)
+    assert sum(r.requests for r in dry.values()) == len(reqs)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_page_records_explode_and_pivot_match_python(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    recs, acts = [], []
+    for pages in pages_by_request(data_dir).values():
+        for p, ok, body in scan(pages):
+            if not ok or not isinstance(body.get("data"), list):
+                continue
+            for pos, rec in enumerate(body["data"]):
+                if not isinstance(rec, dict):
+                    continue
+                recs.append((p[0], p[4], p[2], p[3].isoformat(), rec))
+                a = rec.get("activities")
+                for x in a if isinstance(a, list) else []:
+                    if isinstance(x, dict):
+                        t = x.get("type")
+                        acts.append((p[0], p[4], pos, None if t is None else text(t),
+                                     number(x.get("quantity")), number(x.get("cost"))))
+    got = [(r.request_id, r.page_no, r.store_code, r.business_date.isoformat(), json.loads(r.record_json))
+           for r in Q.page_records(spark, data_dir).collect()]
+    def canon(v):
+        # JSON numbers compare by value: 1 and 1.0 are the same number.
+        if isinstance(v, bool) or v is None or isinstance(v, str):
+            return v
+        if isinstance(v, (int, float)):
+            return float(v)
+        if isinstance(v, list):
+            return [canon(x) for x in v]
+        return {k: canon(x) for k, x in v.items()}
+
+    def key(r):
+        return (r[0], r[1], json.dumps(canon(r[4]), sort_keys=True))
+
+    assert sorted(map(key, got)) == sorted(map(key, recs))
+    got_acts = rows_of([tuple(r) for r in Q.explode_activities(spark, data_dir).collect()])
+    assert got_acts == rows_of(acts)
+    assert Q.pivot_activities(spark, data_dir).count() == len(recs)
