@@ -92,19 +92,25 @@ def critical_items_as_of(mart: DataFrame, as_of: dt.date, top: int = 10) -> Data
     )
 
 
-def stockout_runs(bronze_stores: DataFrame) -> DataFrame:
+def stockout_runs(bronze_stores: DataFrame, balanced: bool = False) -> DataFrame:
     """Maximal runs of consecutive reported days with closing stock at or below zero, per store and SKU.
 
     A running count of breaking rows (positive or NULL closing) labels each
     run; the labelling window and the run aggregation share the (store, sku)
-    partitioning, so the whole report costs one shuffle.
+    partitioning, so the whole report costs one shuffle.  With `balanced`,
+    the running count is computed range-partitioned, so one very long series
+    is split over many tasks (`stocksight.operators.rolling`).
     """
     df = bronze_stores.filter(F.col("date").isNotNull() & F.col("sku").isNotNull())
-    out_of_stock = F.coalesce(F.col("closing_balance") <= 0, F.lit(False))
-    w = Window.partitionBy("store_name", "sku").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    runs = df.withColumn("_oos", out_of_stock).withColumn(
-        "_run", F.sum(F.when(F.col("_oos"), 0).otherwise(1)).over(w)
-    ).filter("_oos")
+    df = df.withColumn("_oos", F.coalesce(F.col("closing_balance") <= 0, F.lit(False)))
+    if balanced:
+        from stocksight.operators.rolling import running_count_balanced
+
+        runs = running_count_balanced(df.withColumn("_break", ~F.col("_oos")), ["store_name", "sku"],
+                                      [F.col("date").asc()], "_break", "_run").filter("_oos")
+    else:
+        w = Window.partitionBy("store_name", "sku").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+        runs = df.withColumn("_run", F.sum(F.when(F.col("_oos"), 0).otherwise(1)).over(w)).filter("_oos")
     return runs.groupBy("store_name", "sku", "_run").agg(
         F.min("date").alias("start_date"),
         F.max("date").alias("end_date"),

@@ -126,3 +126,72 @@ def rolling_means_balanced(
         yield pdf
 
     return ranged.mapInPandas(compute, out_schema).drop(_PID)
+
+
+def running_count_balanced(
+    df: DataFrame,
+    keys: list[str],
+    order: list,
+    flag: str,
+    out: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add `out`: per series, the number of rows up to and including this one whose `flag` is true.
+
+    The same range-partitioned layout as `rolling_means_balanced`: each
+    partition reports how many flagged rows its last series holds, and a task
+    starts its first series from the sum of those counts in the partitions
+    before it that belong to the same series.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort).withColumn(_PID, F.spark_partition_id())
+    ranged = ranged.checkpoint()
+
+    def tails(batches):
+        frames_ = [b for b in batches if not b.empty]
+        if not frames_:
+            return
+        pdf = pd.concat(frames_, ignore_index=True)
+        last = _series_starts(pdf, keys)[-1]
+        yield pd.DataFrame({"pid": [int(pdf[_PID].iloc[0])], "key": [repr(_key(pdf.loc[last, keys]))],
+                            "flagged": [int(pdf[flag].iloc[last:].astype(bool).sum())], "whole": [last == 0]})
+
+    tail_rows = ranged.select(_PID, *keys, flag).mapInPandas(
+        tails, "pid int, key string, flagged long, whole boolean").collect()
+    tail_by_pid = {r["pid"]: (r["key"], r["flagged"], r["whole"]) for r in tail_rows}
+
+    def carry_in(pid: int, key) -> int:
+        total, q = 0, pid - 1
+        while q >= 0:
+            t = tail_by_pid.get(q)
+            if t is None:
+                q -= 1
+                continue
+            if t[0] != repr(key):
+                break
+            total += t[1]
+            if not t[2]:
+                break
+            q -= 1
+        return total
+
+    out_schema = T.StructType(ranged.schema.fields + [T.StructField(out, T.LongType())])
+
+    def compute(batches):
+        frames_ = [b for b in batches if not b.empty]
+        if not frames_:
+            return
+        pdf = pd.concat(frames_, ignore_index=True)
+        pid = int(pdf[_PID].iloc[0])
+        flags = pdf[flag].astype(bool).to_numpy().astype(np.int64)
+        starts = list(_series_starts(pdf, keys)) + [len(pdf)]
+        counts = np.empty(len(pdf), dtype=np.int64)
+        for s, e in zip(starts[:-1], starts[1:]):
+            base = carry_in(pid, _key(pdf.loc[s, keys])) if s == 0 else 0
+            counts[s:e] = base + np.cumsum(flags[s:e])
+        pdf[out] = counts
+        yield pdf
+
+    return ranged.mapInPandas(compute, out_schema).drop(_PID)

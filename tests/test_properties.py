@@ -237,3 +237,11 @@ def test_balanced_rolling_splits_a_hot_series(spark):
     spread = balanced.filter(F.col("store_name") == "Hot").select(F.spark_partition_id()).distinct().count()
     assert spread > 4
     assert sorted(map(str, balanced.collect())) == sorted(map(str, rolling_adc(df).collect()))
+
+
+def test_balanced_stockout_runs_equal_window(spark, sf001):
+    from stocksight.plans import layers as L
+
+    bronze = L.bronze_stores(spark, sf001)
+    plain = sorted(map(str, R.stockout_runs(bronze).collect()))
+    assert plain and plain == sorted(map(str, R.stockout_runs(bronze, balanced=True).collect()))
