@@ -35,16 +35,19 @@ def restatement_audit(typed: DataFrame) -> DataFrame:
         return (typed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
                 .select(*BRONZE_KEY, F.col("sales").alias(name)))
 
-    stats = typed.groupBy(*BRONZE_KEY).agg(
-        F.count(F.lit(1)).alias("loads"),
-        F.min("_ingested_at").alias("first_ingested_at"),
-        F.max("_ingested_at").alias("last_ingested_at"),
+    # Per distinct version, then per key: versions, loads and ingestion range in one
+    # two-level aggregation (both levels combine map-side).
+    rest = [c for c in TYPED_COLUMNS if c not in BRONZE_KEY]
+    per_version = typed.groupBy(*BRONZE_KEY, *rest).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_ingested_at").alias("_lo"), F.max("_ingested_at").alias("_hi"))
+    versions = (
+        per_version.groupBy(*BRONZE_KEY)
+        .agg(F.count(F.lit(1)).alias("versions"), F.sum("_n").alias("loads"),
+             F.min("_lo").alias("first_ingested_at"), F.max("_hi").alias("last_ingested_at"))
+        .filter("versions > 1")
     )
-    versions = (typed.select(*BRONZE_KEY, *[c for c in TYPED_COLUMNS if c not in BRONZE_KEY])
-                .distinct().groupBy(*BRONZE_KEY).agg(F.count(F.lit(1)).alias("versions"))
-                .filter("versions > 1"))
     out = versions
-    for part in (stats, top_sales(True, "first_sales"), top_sales(False, "latest_sales")):
+    for part in (top_sales(True, "first_sales"), top_sales(False, "latest_sales")):
         part = part.select(*[F.col(k).alias(f"_r_{k}") for k in BRONZE_KEY],
                            *[c for c in part.columns if c not in BRONZE_KEY])
         cond = [out[k].eqNullSafe(part[f"_r_{k}"]) for k in BRONZE_KEY]
