@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocksight.functions import clean_item_name as clean_name_expr
@@ -23,7 +23,7 @@ from stocksight.operators import silver as S
 from stocksight.operators.conform import surrogate_keys as add_keys
 from stocksight.plans import layers as L
 from stocksight.plans import warehouse as W
-from stocksight.schema import BRONZE_COLUMNS, LANDED_COLUMNS, MASTER_SCHEMAS
+from stocksight.schema import LANDED_COLUMNS, MASTER_SCHEMAS
 from stocksight.sources import landing as LD
 from stocksight.sources.storage import new_work_dir
 from stocksight.sources.tables import (
