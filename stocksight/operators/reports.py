@@ -290,17 +290,26 @@ def shrinkage_by_store_month(bronze_stores: DataFrame) -> DataFrame:
     )
 
 
-def adc_backtest(adc_rows: DataFrame, horizon: int = 7) -> DataFrame:
+def adc_backtest(adc_rows: DataFrame, horizon: int = 7, balanced: bool = False) -> DataFrame:
     """How well ADC 7 predicts the mean sales of the next `horizon` reported rows, per store.
 
     Scored rows have a full horizon of later rows in their series and non-NULL
     forecast and outcome.  The forward frame reuses the ADC's series order.
+    With `balanced`, the forward frame is computed range-partitioned, so one
+    very long series is split over many tasks (`stocksight.operators.rolling`).
     """
     order = [F.col("date").asc_nulls_last(), F.col("sku").asc_nulls_last()]
-    ahead = Window.partitionBy("store_name", "name").orderBy(*order).rowsBetween(1, horizon)
+    if balanced:
+        from stocksight.operators.rolling import forward_means_balanced
+
+        framed = forward_means_balanced(adc_rows, ["store_name", "name"], order, "sales", horizon,
+                                        "_realized", "_later")
+    else:
+        ahead = Window.partitionBy("store_name", "name").orderBy(*order).rowsBetween(1, horizon)
+        framed = adc_rows.withColumn("_later", F.count(F.lit(1)).over(ahead)).withColumn(
+            "_realized", F.avg("sales").over(ahead))
     scored = (
-        adc_rows.withColumn("_later", F.count(F.lit(1)).over(ahead))
-        .withColumn("_realized", F.avg("sales").over(ahead))
+        framed
         .filter((F.col("_later") == horizon) & F.col("adc_7_days").isNotNull() & F.col("_realized").isNotNull())
         .withColumn("_err", F.col("adc_7_days") - F.col("_realized"))
     )

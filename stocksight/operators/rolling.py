@@ -195,3 +195,99 @@ def running_count_balanced(
         yield pdf
 
     return ranged.mapInPandas(compute, out_schema).drop(_PID)
+
+
+def forward_means_balanced(
+    df: DataFrame,
+    keys: list[str],
+    order: list,
+    value: str,
+    horizon: int,
+    mean_col: str,
+    rows_col: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add the mean of `value` over the next `horizon` rows of the series, and how many such rows exist.
+
+    Mirror image of `rolling_means_balanced`: each partition reports the first
+    `horizon` rows of its first series, and a task extends its last series with
+    the heads of the partitions after it.  Equal to `avg(value)` and
+    `count(*)` over `ROWS BETWEEN 1 FOLLOWING AND horizon FOLLOWING`.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort).withColumn(_PID, F.spark_partition_id())
+    ranged = ranged.checkpoint()
+
+    def heads(batches):
+        frames_ = [b for b in batches if not b.empty]
+        if not frames_:
+            return
+        pdf = pd.concat(frames_, ignore_index=True)
+        starts = list(_series_starts(pdf, keys)) + [len(pdf)]
+        first_end = starts[1]
+        vals = pdf[value].astype(float).to_numpy()[:first_end][:horizon]
+        yield pd.DataFrame({"pid": [int(pdf[_PID].iloc[0])], "key": [repr(_key(pdf.loc[0, keys]))],
+                            "vals": [list(vals)], "whole": [first_end == len(pdf)]})
+
+    head_rows = ranged.select(_PID, *keys, value).mapInPandas(
+        heads, "pid int, key string, vals array<double>, whole boolean").collect()
+    head_by_pid = {r["pid"]: (r["key"], list(r["vals"]), r["whole"]) for r in head_rows}
+    last_pid = max(head_by_pid) if head_by_pid else -1
+
+    def carry_out(pid: int, key) -> list[float]:
+        got: list[float] = []
+        q = pid + 1
+        while q <= last_pid and len(got) < horizon:
+            t = head_by_pid.get(q)
+            if t is None:
+                q += 1
+                continue
+            if t[0] != repr(key):
+                break
+            got = got + t[1]
+            if not t[2]:
+                break
+            q += 1
+        return got[:horizon]
+
+    out_schema = T.StructType(ranged.schema.fields + [T.StructField(mean_col, T.DoubleType()),
+                                                      T.StructField(rows_col, T.LongType())])
+
+    def compute(batches):
+        frames_ = [b for b in batches if not b.empty]
+        if not frames_:
+            return
+        pdf = pd.concat(frames_, ignore_index=True)
+        pid = int(pdf[_PID].iloc[0])
+        values = pdf[value].astype(float).to_numpy()
+        starts = list(_series_starts(pdf, keys)) + [len(pdf)]
+        means = np.empty(len(pdf))
+        later = np.empty(len(pdf), dtype=np.int64)
+        for i, (s, e) in enumerate(zip(starts[:-1], starts[1:])):
+            suffix = carry_out(pid, _key(pdf.loc[s, keys])) if e == len(pdf) else []
+            series = np.concatenate([values[s:e], np.array(suffix, dtype=float)])
+            m = len(series)
+            acc = np.zeros(m)
+            cnt = np.zeros(m)
+            exists = np.zeros(m, dtype=np.int64)
+            for ahead in range(1, horizon + 1):
+                shifted = np.full(m, np.nan)
+                present = np.zeros(m, dtype=bool)
+                if ahead < m:
+                    shifted[: m - ahead] = series[ahead:]
+                    present[: m - ahead] = True
+                ok = ~np.isnan(shifted)
+                acc = np.where(ok, acc + np.where(ok, shifted, 0.0), acc)
+                cnt += ok
+                exists += present
+            with np.errstate(invalid="ignore", divide="ignore"):
+                mean = np.where(cnt > 0, acc / np.where(cnt > 0, cnt, 1), np.nan)
+            means[s:e] = mean[: e - s]
+            later[s:e] = exists[: e - s]
+        pdf[mean_col] = means
+        pdf[rows_col] = later
+        yield pdf
+
+    return ranged.mapInPandas(compute, out_schema).drop(_PID)

@@ -244,3 +244,36 @@ def test_balanced_stockout_runs_equal_window(spark, sf001):
     bronze = L.bronze_stores(spark, sf001)
     plain = sorted(map(str, R.stockout_runs(bronze).collect()))
     assert plain and plain == sorted(map(str, R.stockout_runs(bronze, balanced=True).collect()))
+
+
+def test_balanced_adc_backtest_equals_window(spark, sf001):
+    from stocksight.operators import silver as S
+    from stocksight.plans import layers as L
+
+    import pytest
+
+    adc = S.rolling_adc(L.bronze_stores(spark, sf001))
+    plain = {r.store_name: r for r in R.adc_backtest(adc).collect()}
+    balanced = {r.store_name: r for r in R.adc_backtest(adc, balanced=True).collect()}
+    assert plain and plain.keys() == balanced.keys()
+    for k, r in plain.items():
+        b = balanced[k]
+        # The per-store means sum the same errors in a partition-dependent order.
+        assert r.scored_rows == b.scored_rows
+        assert (r.mean_abs_error, r.bias) == pytest.approx((b.mean_abs_error, b.bias), rel=1e-12, abs=1e-12)
+
+
+def test_forward_means_split_a_hot_series(spark):
+    from pyspark.sql import Window
+
+    from stocksight.operators.rolling import forward_means_balanced
+
+    rng = random.Random(5)
+    rows = [("Hot", "Cone", D(2020, 1, 1) + dt.timedelta(days=i), rng.choice([None, 1.0, 2.5, -4.0]))
+            for i in range(2000)] + [("Cold", "Cup", D(2020, 1, 1), 3.0)]
+    df = spark.createDataFrame(rows, "store_name string, name string, date date, sales double")
+    order = [F.col("date").asc_nulls_last()]
+    got = forward_means_balanced(df, ["store_name", "name"], order, "sales", 7, "m", "k", num_partitions=16)
+    ahead = Window.partitionBy("store_name", "name").orderBy(*order).rowsBetween(1, 7)
+    want = df.withColumn("m", F.avg("sales").over(ahead)).withColumn("k", F.count(F.lit(1)).over(ahead))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
