@@ -21,10 +21,13 @@ def spread(df: DataFrame) -> DataFrame:
     repartition fixes that at the cost of one small shuffle; a large table
     already scans in many splits and is returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_stock_raw(spark: SparkSession, data_dir: str) -> DataFrame:
