@@ -10,16 +10,18 @@ encoding is left are marked in a bit field, so none is tried twice.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 
-from stocksight.llm.texts import Memo, add_columns
+from stocksight.llm.texts import Memo, add_columns, cut
 
 SPACE = "▁"
 NORMAL, USER_DEFINED = 1, 4
@@ -54,10 +56,23 @@ class PieceEncoder:
             self.matches.add_word(p, p)
         self.matches.make_automaton()
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.matches), None) for p in self.matches}
-        self.apart = Memo(lambda pair: self.stay_apart(*pair), 1_000_000)
-        inner = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
-        #: Texts split where no piece reaches across: before spaces, and around line ends if no piece holds one.
-        self.split = re.compile("(?s).+" if inner or any("\n" in p for p in self.ids) else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+        self.apart = Memo(lambda pair: self.stay_apart(*pair))
+        self.split = re.compile(self.seams())
+
+    def seams(self) -> str:
+        """A pattern of the parts of a text that no piece joins.
+
+        A part begins at spaces and line ends, and where a letter or digit meets
+        one of the marks that no piece has beside these.
+        """
+        if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids) or any("\n" in p for p in self.ids):
+            return "(?s).+"
+        beside = {c for p in self.ids for a, b in zip(p, p[1:]) if a.isalnum() != b.isalnum() for c in (a, b)}
+        marks, end = re.escape("".join(sorted(set(string.punctuation) - beside))), f"{SPACE}\n]|\\Z)"
+        if not marks:
+            return f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
+        seam = f"(?<=[^\\W_])(?=[{marks}])|(?<=[{marks}])(?=[^\\W_])|(?=[{end}"
+        return f"{SPACE}*[^\\W_]+(?=[{marks}{end}|{SPACE}*[{marks}]+(?=[^\\W_]|[{end}|\n|{SPACE}*[^{SPACE}\n]+?(?:{seam})|{SPACE}+"
 
     def merge(self, piece: str) -> tuple[str, ...]:
         """The parts of a piece before its last merge, by merging its characters."""
@@ -86,39 +101,39 @@ class PieceEncoder:
 
     def encode(self, word: str) -> tuple[int, ...]:
         """Ids of one part of a text."""
-        longest: list[str | None] = [None] * len(word)
-        for end, piece in self.matches.iter(word):
-            start = end + 1 - len(piece)
-            if longest[start] is None or len(piece) > len(longest[start]):
-                longest[start] = piece
         out: list[int] = []
         at = 0
         while at < len(word):
-            if longest[at] is None:  # no piece holds this character
+            found, at = self.backtrack(word, at)
+            out += [self.ids[p] for p in found]
+            if at < len(word):  # no piece holds this character
                 out += [self.bytes[b] for b in word[at].encode()] if self.bytes else [self.unknown]
                 at += 1
-                continue
-            end = next((k for k in range(at, len(word)) if longest[k] is None), len(word))
-            out += [self.ids[p] for p in self.backtrack(longest, at, end)]
-            at = end
         return tuple(out)
 
-    def backtrack(self, longest: list[str | None], at: int, end: int) -> list[str]:
+    def backtrack(self, word: str, at: int) -> tuple[list[str], int]:
+        """Pieces from a position up to the end or the first unknown character, and where that is."""
         found: list[str] = []
-        failed, piece, apart, shorter = 0, longest[at], self.apart, self.shorter
-        while at < end:
+        longest, apart, shorter = self.matches.iter_long, self.apart, self.shorter
+        failed, ahead = 0, True
+        while True:
+            if at == len(word):
+                return found, at
+            if ahead:  # the next piece to try is the longest that matches here
+                end, piece = next(longest(word, at), (0, None))
+                if piece is None or end + 1 - len(piece) > at:
+                    return found, at
             while piece is not None and (failed >> (at + len(piece)) & 1 or found and not apart[found[-1], piece]):
                 piece = shorter[piece]
-            if piece is None:
+            ahead = piece is not None
+            if ahead:
+                found.append(piece)
+                at += len(piece)
+            else:
                 failed |= 1 << at
                 piece = found.pop()
                 at -= len(piece)
                 piece = shorter[piece]
-            else:
-                found.append(piece)
-                at += len(piece)
-                piece = longest[at] if at < end else None
-        return found
 
     def parts_of(self, text: str) -> list[str]:
         return self.split.findall(self.prefix + text.replace(" ", SPACE)) if text else []
@@ -139,8 +154,8 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", end_id: int
     def work(batches: Iterator[pa.RecordBatch]):
         encoder, known = _loaded(model)
         last = () if end_id is None else (end_id,)
-        for batch in batches:
-            ids = [[*chain.from_iterable(map(known.__getitem__, encoder.parts_of(t or ""))), *last] for t in batch.column(text).to_pylist()]
+        for batch in cut(batches, text):
+            ids = [np.array([*chain.from_iterable(map(known.__getitem__, encoder.parts_of(t or ""))), *last], np.int32) for t in batch.column(text).to_pylist()]
             yield batch, [pa.array(ids, pa.list_(pa.int32()))]
 
     return add_columns(docs, [StructField("ids", ArrayType(IntegerType()))], work)
@@ -150,7 +165,7 @@ def decode_pieces(tokens: DataFrame, model: bytes, ids: str = "ids", to: str = "
     """Adds the text of each id list; control ids have none, null lists give null."""
     def work(batches: Iterator[pa.RecordBatch]):
         decoder = _decoder(model)
-        for batch in batches:
+        for batch in cut(batches, ids):
             yield batch, [pa.array([None if x is None else decoder.decode(x) for x in batch.column(ids).to_pylist()], pa.string())]
 
     return add_columns(tokens, [StructField(to, StringType())], work)

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.llm import piece_tokens, token_counts, token_files
+from stocksight.llm import decontaminate, piece_tokens, token_counts, token_files
 from stocksight.sources.storage import new_work_dir, table_path
 
 #: Id after each document in token files, and the end piece of the SentencePiece model.
@@ -47,3 +47,16 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document inside a window of ten words that a benchmark item has too: doc_id, n_words, n_hit, n_items, items_sha256, contaminated."""
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark")).select("item_id", "text")
+    return decontaminate.find_benchmark_passages(read_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("hit_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )

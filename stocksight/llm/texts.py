@@ -52,6 +52,19 @@ def add_columns(df: DataFrame, fields: list[StructField], work: Callable[[Iterat
     return kept.mapInArrow(run, StructType([*kept.schema.fields, *fields]))
 
 
+def cut(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most so many bytes of text or list items in a column, but one row at least."""
+    for batch in batches:
+        values = batch.column(column)
+        size = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        ends = np.cumsum(pc.fill_null(size, 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        row = 0
+        while row < len(values):
+            end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + most, "right")))
+            yield batch.slice(row, end - row)
+            row = end
+
+
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, row after the last, UTF-8 bytes, offsets of the rows in them); null is empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())

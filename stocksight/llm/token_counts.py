@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField
 
-from stocksight.llm.texts import Memo, add_columns
+from stocksight.llm.texts import Memo, add_columns, cut
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -88,7 +88,7 @@ def count_tokens(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...], byt
     """
     def work(batches: Iterator[pa.RecordBatch]):
         counter, known = _loaded(vocabulary, byte_fallback)
-        for batch in batches:
+        for batch in cut(batches, text):
             counts = [sum(map(known.__getitem__, counter.split.findall(SPACE + t.replace(" ", SPACE)))) if t else 0 for t in batch.column(text).to_pylist()]
             yield batch, [pa.array(counts, pa.int64())]
 

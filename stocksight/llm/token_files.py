@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from stocksight.llm.texts import Memo
+from stocksight.llm.texts import Memo, cut
 
 BLOCK = 1024
 #: Ids in a word by selector; the width of each is 60 bits divided by it.
@@ -38,32 +38,27 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     blocks = -(-n // BLOCK)
     padded = np.zeros(blocks * BLOCK + COUNTS[-1], np.uint64)
     padded[:n] = ids
-    bits = np.zeros(len(padded), np.uint8)
-    left = padded.copy()
-    while left.any():
-        bits += left != 0
-        left >>= np.uint64(1)
+    high = padded >> np.uint64(32)
+    bits = np.where(high > 0, 32 + np.frexp(high.astype(np.float64))[1], np.frexp((padded & np.uint64(0xFFFFFFFF)).astype(np.float64))[1]).astype(np.uint8)
     bits[n:] = 255
     # The selector of a word that begins at each id: the most ids of its block that all fit.
     selector = (bits[: blocks * BLOCK] <= 60).astype(np.uint8)
-    widest = bits[: blocks * BLOCK].copy()
-    within = np.tile(np.arange(BLOCK), blocks)
+    going = np.flatnonzero(selector)  # where the next selector may still do
+    widest, room = bits[going], BLOCK - going % BLOCK
     for s in range(2, len(COUNTS)):
         for k in range(COUNTS[s - 1], COUNTS[s]):
-            ahead = bits[k : k + blocks * BLOCK]
-            widest = np.maximum(widest, np.where(within + k < BLOCK, ahead, 255))
+            widest = np.maximum(widest, np.where(room > k, bits[going + k], 255))
         fits = widest <= WIDTHS[s]
-        if not fits.any():
-            break
-        selector[fits] = s
+        going, widest, room = going[fits], widest[fits], room[fits]
+        selector[going] = s
     # All blocks step from word to word together.
     starts, at = [], np.arange(blocks) * BLOCK
     end = np.minimum(at + BLOCK, n)
     while len(at):
         starts.append(at)
         at = at + COUNTS[selector[at]]
-        going = at < end
-        at, end = at[going], end[going]
+        more = at < end
+        at, end = at[more], end[more]
     start = np.sort(np.concatenate(starts)) if starts else np.zeros(0, np.int64)
     chosen = selector[start]
     size = np.where(chosen == 0, 2, 1)
@@ -165,7 +160,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int, k
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, part, first = _loaded(tokenizer), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in cut(batches, text, 4 << 20):
             keys, texts, row = batch.column(0), batch.column(1).to_pylist(), 0
             while row < len(texts):
                 ids, lengths, begun = [], [], row
