@@ -93,10 +93,15 @@ class Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if n > len(self.up):
-            size = max(n, SLICE_BYTES + 1)
-            self.up, self.down = (np.multiply.accumulate(np.concatenate([[1], np.full(size - 1, s)]).astype(np.uint64)) for s in (self.step, pow(self.step, -1, 1 << 64)))
+            self.up, self.down = (self.powers(step, max(n, SLICE_BYTES + 1)) for step in (self.step, pow(self.step, -1, 1 << 64)))
         return self.up[:n], self.down[:n]
 
+    @staticmethod
+    def powers(step: int, n: int) -> np.ndarray:
+        factors = np.full(n, step, np.uint64)
+        factors[0] = 1
+        return np.multiply.accumulate(factors)
+
 
 _POWERS = Powers(BYTE_STEP)
 
