@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import re
 import string
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -56,7 +56,7 @@ class PieceEncoder:
             self.matches.add_word(p, p)
         self.matches.make_automaton()
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.matches), None) for p in self.matches}
-        self.apart = Memo(lambda pair: self.stay_apart(*pair))
+        self.apart = Memo(lambda pair: self.stay_apart(*pair), 300_000)
         self.split = re.compile(self.seams())
 
     def seams(self) -> str:
@@ -142,7 +142,7 @@ class PieceEncoder:
 @cache
 def _loaded(model: bytes) -> tuple[PieceEncoder, Memo]:
     encoder = PieceEncoder(model)
-    return encoder, Memo(encoder.encode)
+    return encoder, Memo(lambda part: array("i", encoder.encode(part)).tobytes())
 
 
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", end_id: int | None = None) -> DataFrame:
@@ -153,9 +153,9 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", end_id: int
     """
     def work(batches: Iterator[pa.RecordBatch]):
         encoder, known = _loaded(model)
-        last = () if end_id is None else (end_id,)
+        last = b"" if end_id is None else array("i", [end_id]).tobytes()
         for batch in cut(batches, text):
-            ids = [np.array([*chain.from_iterable(map(known.__getitem__, encoder.parts_of(t or ""))), *last], np.int32) for t in batch.column(text).to_pylist()]
+            ids = [np.frombuffer(b"".join(map(known.__getitem__, encoder.parts_of(t or ""))) + last, np.int32) for t in batch.column(text).to_pylist()]
             yield batch, [pa.array(ids, pa.list_(pa.int32()))]
 
     return add_columns(docs, [StructField("ids", ArrayType(IntegerType()))], work)

@@ -8,12 +8,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.llm import decontaminate, piece_tokens, token_counts, token_files
+from stocksight.llm import decontaminate, labelled, line_dedup, piece_tokens, quality, token_counts, token_files, toxicity
 from stocksight.sources.storage import new_work_dir, table_path
 
 #: Id after each document in token files, and the end piece of the SentencePiece model.
 FILE_END_ID, PIECE_END_ID = 1, 2
 
+#: Labelled rows that a classifier is fitted on, at most.
+TRAINING_ROWS = 6000
+
 
 def tokenizer_file(name: str) -> bytes:
     """A tokenizer file from the folder that TOKENIZER_DIR names."""
@@ -60,3 +63,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Fitted to labelled rows outside the held-out fold."""
+    return toxicity.fit_toxicity(*labelled.sample(docs, labels, "toxic", labelled.remainder("doc_id", 5) != 0, TRAINING_ROWS))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is: doc_id, held_out, score, predicted."""
+    docs = read_documents(spark, data_dir)
+    model = toxicity_model(docs, spark.read.parquet(table_path(data_dir, "labels")))
+    return _judged(toxicity.score_toxicity(docs, model), labelled.remainder("doc_id", 5) == 0)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is: doc_id, held_out, score, predicted."""
+    docs = read_documents(spark, data_dir)
+    texts, marks = labelled.sample(docs, spark.read.parquet(table_path(data_dir, "labels")), "quality", labelled.remainder("doc_id", 3) != 1, TRAINING_ROWS)
+    return _judged(quality.score_quality(docs, quality.fit_quality(texts, marks)), labelled.remainder("doc_id", 3) == 1)
+
+
+def _judged(scored: DataFrame, held_out) -> DataFrame:
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages of three lines or more that came before: doc_id, n_lines, n_removed, text."""
+    return line_dedup.remove_repeated_lines(read_documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")

@@ -25,11 +25,15 @@ _LETTER = np.zeros(256, np.uint8)
 _LETTER[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = [*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]
 _LETTER[0x41:0x5B] = np.arange(0x61, 0x7B)
 
+#: Every byte but blanks, as it is.
+NOT_BLANK = np.arange(256, dtype=np.uint8)
+NOT_BLANK[[0x09, 0x0A, 0x0D, 0x20]] = 0
+
 
 class Memo(dict):
     """Results by key for words that come again; it starts anew when full, so its memory is bounded."""
 
-    def __init__(self, compute: Callable, most: int = 300_000):
+    def __init__(self, compute: Callable, most: int = 400_000):
         super().__init__()
         self.compute, self.most = compute, most
 
@@ -106,13 +110,14 @@ class Powers:
 _POWERS = Powers(BYTE_STEP)
 
 
-def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, at: np.ndarray, letters: np.ndarray = _LETTER) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First byte, byte after the last, 64-bit hash and row of each word.
 
     A word is a run of digits, letters a to z (A to Z count as these) and
-    characters beyond ASCII; it never crosses rows.
+    characters beyond ASCII; it never crosses rows.  Another table of letters
+    gives each byte's value, or 0 where a word ends.
     """
-    low = _LETTER[data]
+    low = letters[data]
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = low != 0
     before = np.concatenate([[False], inside[:-1]])
@@ -127,6 +132,14 @@ def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return starts, ends, mixed((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(at, starts, "right") - 1
 
 
+def beginnings(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the first so many bytes of the words that begin at starts."""
+    total = np.full(len(starts), size, np.uint64)
+    for k in range(size):
+        total = total * np.uint64(WORD_STEP) + _LETTER[data[starts + k]]
+    return mixed(total)
+
+
 def runs(hashes: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of the n words from each word on, and whether one row holds them all."""
     size = max(0, len(hashes) - n + 1)

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -122,22 +122,23 @@ class WordIds:
         self.letters, self.marks = Memo(self.model_ids), Memo(self.library_ids, 10_000)
         self.known = Memo(self.word_ids)
 
-    def library_ids(self, text: str) -> tuple[int, ...]:
-        return tuple(self.whole.encode(text, add_special_tokens=False).ids)
+    def library_ids(self, text: str) -> bytes:
+        return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def model_ids(self, word: str) -> tuple[int, ...]:
-        return tuple(x.id for x in self.whole.model.tokenize(word if word.isascii() else self.level.pre_tokenize_str(word)[0][0]))
+    def model_ids(self, word: str) -> bytes:
+        return array("I", [x.id for x in self.whole.model.tokenize(word if word.isascii() else self.level.pre_tokenize_str(word)[0][0])]).tobytes()
 
-    def word_ids(self, word: str) -> tuple[int, ...]:
+    def word_ids(self, word: str) -> bytes:
         plain = self.PLAIN.fullmatch(word)
         if not plain:
-            return self.library_ids(word) if word else ()
-        return self.letters[plain[1].lower()] + (self.marks[plain[2]] if plain[2] else ())
+            return self.library_ids(word) if word else b""
+        return self.letters[plain[1].lower()] + (self.marks[plain[2]] if plain[2] else b"")
 
-    def __call__(self, text: str) -> Iterator[int]:
+    def __call__(self, text: str) -> bytes:
+        """The ids as unsigned 32-bit integers."""
         if not self.by_word:
-            return iter(self.library_ids(text))
-        return chain.from_iterable(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
+            return self.library_ids(text)
+        return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @cache
@@ -160,22 +161,22 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int, k
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, part, first = _loaded(tokenizer), TaskContext.get().partitionId(), 0
+        end = array("I", [end_id]).tobytes()
         for batch in cut(batches, text, 4 << 20):
             keys, texts, row = batch.column(0), batch.column(1).to_pylist(), 0
             while row < len(texts):
-                ids, lengths, begun = [], [], row
-                while row < len(texts) and len(ids) < ROW_IDS:
-                    before = len(ids)
-                    ids += ids_of(texts[row] or "")
-                    ids.append(end_id)
-                    lengths.append(len(ids) - before)
+                parts, lengths, begun, size = [], [], row, 0
+                while row < len(texts) and size < ROW_IDS:
+                    parts += ids_of(texts[row] or ""), end
+                    lengths.append(len(parts[-2]) // 4 + 1)
+                    size += lengths[-1]
                     row += 1
-                words, offsets = pack(np.array(ids, np.uint64))
-                values = [pa.array([part], pa.int32()), pa.array([first], pa.int64()), pa.array([len(ids)], pa.int64()),
+                words, offsets = pack(np.frombuffer(b"".join(parts), np.uint32).astype(np.uint64))
+                values = [pa.array([part], pa.int32()), pa.array([first], pa.int64()), pa.array([size], pa.int64()),
                           pa.ListArray.from_arrays(pa.array([0, row - begun], pa.int32()), keys.slice(begun, row - begun)),
                           pa.array([lengths], pa.list_(pa.int64())), pa.array([offsets.tobytes()]), pa.array([words.tobytes()])]
                 yield pa.RecordBatch.from_arrays(values, schema.names)
-                first += len(ids)
+                first += size
 
     docs.select(key, text).orderBy(key).mapInArrow(encode, schema).write.parquet(path)
 
