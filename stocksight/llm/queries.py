@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.llm import decontaminate, labelled, line_dedup, piece_tokens, quality, token_counts, token_files, toxicity
+from stocksight.llm import decontaminate, labelled, line_dedup, piece_tokens, quality, token_counts, token_files, toxicity, vector_search
 from stocksight.sources.storage import new_work_dir, table_path
 
 #: Id after each document in token files, and the end piece of the SentencePiece model.
@@ -91,3 +91,9 @@ def _judged(scored: DataFrame, held_out) -> DataFrame:
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without passages of three lines or more that came before: doc_id, n_lines, n_removed, text."""
     return line_dedup.remove_repeated_lines(read_documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of every twentieth embedding among all others: query_id, rank, vec_id, score."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
+    return vector_search.search_nearest(vectors, lambda key: key % 20 == 0)
