@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.llm import decontaminate, labelled, line_dedup, piece_tokens, quality, token_counts, token_files, toxicity, vector_search
+from stocksight.llm import decontaminate, labelled, line_dedup, near_dedup, piece_tokens, quality, token_counts, token_files, toxicity, vector_search
 from stocksight.sources.storage import new_work_dir, table_path
 
 #: Id after each document in token files, and the end piece of the SentencePiece model.
@@ -97,3 +97,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of every twentieth embedding among all others: query_id, rank, vec_id, score."""
     vectors = spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
     return vector_search.search_nearest(vectors, lambda key: key % 20 == 0)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document is in: doc_id, group_id, copies."""
+    return near_dedup.group_near_copies(read_documents(spark, data_dir))
