@@ -7,8 +7,9 @@ weighted Jaccard similarity; three draws in a row make a band.  Texts that share
 band are compared on their full shingles, and those of 0.8 or more are linked.
 
 Equal texts are taken once.  Texts that share a band are first compared with one
-of them each, so a group of any size costs one comparison a text; only pairs that
-are still in different groups then are compared one by one.
+of them each, so a group of any size costs one comparison a text.  Pairs that are
+still in different groups then are compared one by one, by bands fine enough to
+hold few texts.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
-from stocksight.llm.texts import BYTE_STEP, WORD_STEP, add_columns, mixed, runs, slices, words
+from stocksight.llm.texts import BYTE_STEP, WORD_STEP, add_columns, mixed, runs, slices, stored, words
 from stocksight.operators.components import connected_components
 
 SHINGLE, SIMILAR = 5, 0.8
@@ -32,6 +33,9 @@ COUNTED = 1 << 16
 #: Share of equal draws below which two texts cannot be similar: over four deviations under the threshold.
 LEAST_EQUAL = 0.5
 
+#: Texts of a band that are all compared with one another.
+FEW = 16
+
 
 def word_weights(docs: DataFrame) -> np.ndarray:
     """Inverse document frequency of words by hash, over all documents; the table's size does not depend on them."""
@@ -142,11 +146,11 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     chosen = named.where("node is not null").groupBy("node").agg(F.min("text").alias("text"))
     signed = add_columns(chosen, [StructField("draws", ArrayType(LongType()))], sign)
     bands = F.array(*(F.xxhash64(F.lit(b), *(F.col("draws")[b * DRAWS + k] for k in range(DRAWS))) for b in range(BANDS)))
-    signed = signed.withColumn("bands", bands).checkpoint()
+    signed = stored(signed.withColumn("bands", bands))
     member = signed.select("node", F.explode("bands").alias("band"))
     shared = member.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre != last")
     met = member.join(shared, "band").select("node", "band", "centre", "last").checkpoint()
-    texts = signed.join(met.select("node").distinct(), "node", "left_semi").select("node", "text", "draws").checkpoint()
+    texts = stored(signed.join(met.select("node").distinct(), "node", "left_semi").select("node", "text", "draws"))
 
     def compare(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
@@ -167,9 +171,9 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     # Every text with the least of all that it shares a band with, then with each band's least and greatest, if still apart.
     first = met.groupBy(F.col("node").alias("a")).agg(F.min("centre").alias("b")).where("a != b")
     links = linked(first).checkpoint()
-    for pairs_of in (_ends, _rest):
+    for rows, pairs_of in ((met, _ends), (texts.select("node", "draws"), _rest)):
         groups = connected_components(links).withColumnRenamed("component", "group")
-        placed = met.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+        placed = rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
         links = links.union(linked(pairs_of(placed, groups))).checkpoint()
     groups = connected_components(links)
     found = nodes.join(groups, "node", "left").withColumn("class", F.coalesce("component", "node"))
@@ -187,8 +191,16 @@ def _ends(placed: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _rest(placed: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of a band that are in different groups."""
-    apart = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("band")
-    left = placed.join(apart, "band", "left_semi").select("band", F.col("node").alias("a"), F.col("group").alias("of_a"))
+    """All pairs in different groups that share a band of few texts, among bands of 3, 6, 12 and 24 draws.
+
+    Many texts share a band when they have a passage in common.  Texts that are
+    similar beyond it also share draws from the rest, and so a longer band or one
+    that the passage has no part in.
+    """
+    draw = lambda k: F.col("draws")[k % (BANDS * DRAWS)]
+    keys = F.array(*(F.xxhash64(F.lit(b), F.lit(size), *(draw(b * DRAWS + k) for k in range(size))) for size in (3, 6, 12, 24) for b in range(BANDS)))
+    member = placed.select("node", "group", F.explode(keys).alias("band"))
+    apart = member.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where(f"low != high and n <= {FEW}").select("band")
+    left = member.join(apart, "band").select("band", F.col("node").alias("a"), F.col("group").alias("of_a"))
     right = left.select("band", F.col("a").alias("b"), F.col("of_a").alias("of_b"))
     return left.join(right, "band").where("a < b and of_a != of_b").select("a", "b").distinct()

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from stocksight.sources.storage import new_work_dir
+
 #: Bytes of text that one step works on; longer texts are taken whole, one at a time.
 SLICE_BYTES = 2 << 20
 
@@ -56,6 +58,13 @@ def add_columns(df: DataFrame, fields: list[StructField], work: Callable[[Iterat
     return kept.mapInArrow(run, StructType([*kept.schema.fields, *fields]))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """df as a table written to the shared folder, so that lost executors never cost more than their own tasks."""
+    path = new_work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batches in parts of at most so many bytes of text or list items in a column, but one row at least."""
     for batch in batches:
