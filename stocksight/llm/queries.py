@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.llm import decontaminate, labelled, line_dedup, near_dedup, piece_tokens, quality, token_counts, token_files, toxicity, vector_search
+from stocksight.llm import decontaminate, labelled, line_dedup, near_dedup, piece_tokens, quality, substring_dedup, token_counts, token_files, toxicity, vector_search
 from stocksight.sources.storage import new_work_dir, table_path
 
 #: Id after each document in token files, and the end piece of the SentencePiece model.
@@ -102,3 +102,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document is in: doc_id, group_id, copies."""
     return near_dedup.group_near_copies(read_documents(spark, data_dir))
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier ones: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
+    return substring_dedup.remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
