@@ -26,6 +26,8 @@ from stocksight.llm.texts import BYTE_STEP, Powers, mixed, slices
 
 #: Bytes of an anchor, and of text that are worked on together.
 ANCHOR, BLOCK_BYTES = 20, 2 << 20
+#: Bytes whose suffixes are sorted at a time, unless one anchor has more.
+SORTED_BYTES = 1 << 20
 _POWERS = Powers(BYTE_STEP)
 _PACKED = StructType([StructField("shard", LongType()), StructField("block", LongType()), StructField("packed", BinaryType())])
 
@@ -111,31 +113,46 @@ def joined(table: pa.Table, kinds: list) -> tuple[np.ndarray, list[np.ndarray]]:
     return np.repeat(np.arange(len(cells)), [len(c[0]) for c in cells]), [np.concatenate(c) for c in zip(*cells)]
 
 
-def owners(names: np.ndarray, keys: np.ndarray, sizes: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each stretch, which of its windows no document before the stretch's own has, as bits."""
-    ends = np.cumsum(sizes)
-    different, one, which = np.unique(names, return_index=True, return_inverse=True)
-    least = np.full(len(different), np.iinfo(np.int64).max)
+def owners(anchor: np.ndarray, names: np.ndarray, keys: np.ndarray, sizes: np.ndarray, data: np.ndarray, length: int) -> np.ndarray:
+    """For each entry, a stretch of a document, which of its windows no document before that one has, as bits."""
+    _, one, which = np.unique(names, return_index=True, return_inverse=True)
+    least = np.full(len(one), np.iinfo(np.int64).max)
     np.minimum.at(least, which, keys)
-    size = sizes[one]
-    text = data[spread(ends[one] - size, size)]
-    begin = np.cumsum(size) - size
-    windows = size - length + 1
-    starts = spread(begin, windows)
-    of = np.repeat(np.arange(len(different)), windows)
+    begin, size, anchor = (np.cumsum(sizes) - sizes)[one], sizes[one], anchor[one]
+    # Where all documents have the same bytes around an anchor, the first of them owns all windows.
+    bits = np.where(keys == least[which], (np.uint64(1) << (sizes - length + 1).astype(np.uint64)) - np.uint64(1), np.uint64(0))
+    order = np.argsort(anchor, kind="stable")
+    new = np.append(True, anchor[order][1:] != anchor[order][:-1])[: len(order)]
+    group = np.cumsum(new) - 1
+    order = order[np.bincount(group)[group] > 1] if len(order) else order
+    ends = np.cumsum(size[order])
+    # Equal windows have one anchor, so parts between anchors can be sorted on their own.
+    changes = np.flatnonzero(np.append(True, anchor[order][1:] != anchor[order][:-1])[: len(order)])
+    cuts = changes[np.unique(ends[changes] // SORTED_BYTES, return_index=True)[1]]
+    by_stretch = np.argsort(which, kind="stable")
+    entries = np.searchsorted(which[by_stretch], np.arange(len(one) + 1))
+    for a, b in zip(cuts, [*cuts[1:], len(order)]):
+        part = order[a:b]
+        owner, first = window_owners(data[spread(begin[part], size[part])], size[part], least[part], length)
+        count = entries[part + 1] - entries[part]
+        mine, of = by_stretch[spread(entries[part], count)], np.repeat(np.arange(len(part)), count)
+        windows = sizes[mine] - length + 1
+        own = owner[spread(first[of], windows)] == np.repeat(keys[mine], windows)
+        bits[mine] = np.bincount(np.repeat(np.arange(len(mine)), windows), own * np.exp2(spread(np.zeros(len(mine), np.int64), windows)), len(mine)).astype(np.uint64)
+    return bits
+
+
+def window_owners(text: np.ndarray, sizes: np.ndarray, least: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least key of all stretches that have the window at each place of the text, and where each stretch begins."""
+    begin, windows = np.cumsum(sizes) - sizes, sizes - length + 1
     stretch = np.full(len(text), -1)
-    stretch[starts] = of
+    stretch[spread(begin, windows)] = np.repeat(np.arange(len(sizes)), windows)
     suffixes = suffix_array(text, length)
     suffixes = suffixes[stretch[suffixes] >= 0]
-    group = np.cumsum(~prefixes_shared(text, suffixes, length)) - 1
-    owner = np.minimum.reduceat(least[stretch[suffixes]], np.flatnonzero(np.append(True, group[1:] != group[:-1])))
-    of_window = np.zeros(len(text), np.int64)
-    of_window[suffixes] = owner[group]
-    # A stretch's bits depend on its own least key in the block, so they are set by entry.
-    mine = np.repeat(np.arange(len(names)), windows[which])
-    place = spread(np.zeros(len(names), np.int64), windows[which])
-    own = of_window[spread(begin[which], windows[which])] == keys[mine]
-    return which, np.bincount(mine, own * np.exp2(place), len(names)).astype(np.uint64)
+    same = prefixes_shared(text, suffixes, length)
+    out = np.zeros(len(text), np.int64)
+    out[suffixes] = np.minimum.reduceat(least[stretch[suffixes]], np.flatnonzero(~same))[np.cumsum(~same) - 1]
+    return out, begin
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,17 +168,23 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, key: str = "doc_id"
     shards = np.uint64(int(spark.conf.get("spark.sql.shuffle.partitions")))
     docs = docs.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
 
+    # An anchor is known by its shard and 31 more bits; the few that are taken for another cost a comparison.
+    brief = lambda anchor: (anchor // shards & np.uint64(2**31 - 1)) * shards + anchor % shards
+
     def anchors(group: tuple, table: pa.Table) -> pa.Table:
         found = Stretches(table, length)
-        pairs = np.unique(np.stack([found.anchor >> np.uint64(1) << np.uint64(1), found.keys[found.row].view(np.uint64)]), axis=1)[0] if len(found.row) else found.anchor
-        anchor, documents = np.unique(pairs, return_counts=True)
-        return packed((anchor >> np.uint64(1)) % shards, group[0].as_py(), [anchor | (documents > 1).astype(np.uint64)])
+        order = np.lexsort((found.keys[found.row], code := brief(found.anchor)))
+        code, keys = code[order], found.keys[found.row][order]
+        new = np.append(True, code[1:] != code[:-1])[: len(code)]
+        starts = np.flatnonzero(new)
+        several = keys[np.append(starts[1:], len(keys)) - 1] > keys[starts]  # documents of the block have it
+        return packed(code[new] % shards, group[0].as_py(), [(code[new] // shards << np.uint64(1) | several).astype(np.uint32)])
 
     def shared(group: tuple, table: pa.Table) -> pa.Table:
-        row, (marked, _) = joined(table, [np.uint64])
-        anchor = marked >> np.uint64(1)
+        row, (marked, _) = joined(table, [np.uint32])
+        anchor = marked >> np.uint32(1)
         _, which, times = np.unique(anchor, return_inverse=True, return_counts=True)
-        several = np.bincount(which, marked & np.uint64(1)) + times > 1
+        several = np.bincount(which, marked & np.uint32(1)) + times > 1
         kept = several[which]
         return regrouped(table, row[kept], [anchor[kept]])
 
@@ -173,17 +196,19 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, key: str = "doc_id"
 
     def stretches(group: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
         found = Stretches(table, length)
-        anchor = found.anchor >> np.uint64(1)
-        kept = np.flatnonzero(np.isin(anchor, joined(known, [np.uint64])[1][0]))
+        code = brief(found.anchor)
+        row, (rest, _) = joined(known, [np.uint32])
+        kept = np.flatnonzero(np.isin(code, rest * shards + known.column("shard").to_numpy()[row].astype(np.uint64)))
         names, keys = found.names()[kept], found.keys[found.row[kept]]
         order = np.lexsort((keys, names))
         one = kept[order[np.append(True, names[order][1:] != names[order][:-1])]] if len(order) else kept
         size = found.last[one] - found.first[one] + length
-        return packed(anchor[one] % shards, group[0].as_py(), [found.names()[one], found.keys[found.row[one]], size.astype(np.uint8)], found.data, (found.first[one], size))
+        columns = [(code[one] // shards).astype(np.uint32), found.names()[one], found.keys[found.row[one]], size.astype(np.uint8)]
+        return packed(code[one] % shards, group[0].as_py(), columns, found.data, (found.first[one], size))
 
     def decide(group: tuple, table: pa.Table) -> pa.Table:
-        row, (names, keys, sizes, data) = joined(table, [np.uint64, np.int64, np.uint8])
-        return regrouped(table, row, [names, owners(names, keys, sizes.astype(np.int64), data, length)[1]])
+        row, (anchor, names, keys, sizes, data) = joined(table, [np.uint32, np.uint64, np.int64, np.uint8])
+        return regrouped(table, row, [names, owners(anchor, names, keys, sizes.astype(np.int64), data, length)])
 
     result = StructType([StructField(key, LongType()), StructField("n_bytes", LongType()), StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", BinaryType())])
 
