@@ -56,7 +56,7 @@ class PieceEncoder:
             self.matches.add_word(p, p)
         self.matches.make_automaton()
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.matches), None) for p in self.matches}
-        self.apart = Memo(lambda pair: self.stay_apart(*pair), 300_000)
+        self.apart = Memo(lambda pair: self.stay_apart(*pair), 150_000)
         self.split = re.compile(self.seams())
 
     def seams(self) -> str:
@@ -140,9 +140,8 @@ class PieceEncoder:
 
 
 @cache
-def _loaded(model: bytes) -> tuple[PieceEncoder, Memo]:
-    encoder = PieceEncoder(model)
-    return encoder, Memo(lambda part: array("i", encoder.encode(part)).tobytes())
+def _loaded(model: bytes) -> PieceEncoder:
+    return PieceEncoder(model)
 
 
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", end_id: int | None = None) -> DataFrame:
@@ -152,7 +151,8 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", end_id: int
     repeated rows have equal ids, and an empty table gives an empty table.
     """
     def work(batches: Iterator[pa.RecordBatch]):
-        encoder, known = _loaded(model)
+        encoder = _loaded(model)
+        known = Memo(lambda part: array("i", encoder.encode(part)).tobytes())
         last = b"" if end_id is None else array("i", [end_id]).tobytes()
         for batch in cut(batches, text):
             ids = [np.frombuffer(b"".join(map(known.__getitem__, encoder.parts_of(t or ""))) + last, np.int32) for t in batch.column(text).to_pylist()]

@@ -69,9 +69,8 @@ class UnigramCounter:
 
 
 @cache
-def _loaded(vocabulary: tuple[tuple[str, float], ...], byte_fallback: bool) -> tuple[UnigramCounter, Memo]:
-    counter = UnigramCounter(vocabulary, byte_fallback)
-    return counter, Memo(counter.count)
+def _loaded(vocabulary: tuple[tuple[str, float], ...], byte_fallback: bool) -> UnigramCounter:
+    return UnigramCounter(vocabulary, byte_fallback)
 
 
 def scored_pieces(model: bytes) -> tuple[tuple[str, float], ...]:
@@ -87,7 +86,8 @@ def count_tokens(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...], byt
     A text gets a space in front, and spaces are matched as pieces write them.
     """
     def work(batches: Iterator[pa.RecordBatch]):
-        counter, known = _loaded(vocabulary, byte_fallback)
+        counter = _loaded(vocabulary, byte_fallback)
+        known = Memo(counter.count)
         for batch in cut(batches, text):
             counts = [sum(map(known.__getitem__, counter.split.findall(SPACE + t.replace(" ", SPACE)))) if t else 0 for t in batch.column(text).to_pylist()]
             yield batch, [pa.array(counts, pa.int64())]

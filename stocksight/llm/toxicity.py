@@ -87,13 +87,15 @@ def fit_toxicity(texts: pa.Array, labels: pa.Array, identity_terms=IDENTITY_TERM
         rows, hashes = rows[order], hashes[order]
         once = np.ones(len(rows), bool)
         once[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
-        found.append((hashes[once], y[lo:hi][rows[once]]))
+        found.append((hashes[once], y[lo:hi][rows[once]] == 1))
     hashes = np.concatenate([h for h, _ in found]) if found else np.zeros(0, np.uint64)
-    toxic = np.concatenate([t for _, t in found]) if found else np.zeros(0)
-    known, place = np.unique(hashes, return_inverse=True)
-    seen, hits = np.bincount(place, minlength=len(known)), np.bincount(place, toxic, len(known))
+    some, counts = np.unique(hashes[np.concatenate([t for _, t in found])] if found else hashes, return_counts=True)
+    del found
+    known, seen = np.unique(hashes, return_counts=True)
+    hits = np.zeros(len(known))
+    hits[np.searchsorted(known, some)] = counts
     # How far the label depends on a feature, against what chance gives among so many.
-    strength = (hits - seen * share) ** 2 / (np.maximum(seen, 1) * share * (1 - share) * np.maximum(1 - seen / (len(y) + 1), 1e-9))
+    strength = (hits - seen * share) ** 2 / (seen * share * (1 - share) * np.maximum(1 - seen / (len(y) + 1), 1e-9))
     kept = np.argsort(-strength, kind="stable")[:MOST_FEATURES]
     kept = np.sort(kept[strength[kept] > 2 * np.log(len(known) + 2)])
     model = ToxicityModel(known[kept], np.zeros(len(kept)), float(np.log(share / (1 - share))))
