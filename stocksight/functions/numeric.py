@@ -20,7 +20,8 @@ def round_half_away(c, scale: int = 2) -> Column:
     c = _col(c)
     f = float(10 ** scale)
     mag = F.floor(F.abs(c) * F.lit(f) + F.lit(0.5)) / F.lit(f)
-    return F.when(c < 0, -mag).otherwise(mag)
+    # From 2**52 on a double has no decimals, and floor would leave the range of a 64-bit integer.
+    return F.when(F.abs(c) >= 2.0**52, c).when(c < 0, -mag).otherwise(mag)
 
 
 def safe_divide(num, den) -> Column:

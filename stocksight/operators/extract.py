@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksight.functions import canon_code, lenient_double
-from stocksight.operators.silver import bounded_broadcast
 from stocksight.schema import (
     ACTIVITY_COLUMNS,
     LANDED_COLUMNS,
@@ -107,13 +106,12 @@ def _type_is(kind: str):
     return lambda a: a["type"] == F.lit(kind)
 
 
-def activity_totals(record: Column) -> dict[str, Column]:
-    """Per landed column, the sum over the record's activities of exactly that type (case-sensitive).
+def activity_totals(acts: Column) -> dict[str, Column]:
+    """Per landed column, the sum over a record's parsed activities of exactly that type (case-sensitive).
 
     Array functions sum inside the row, so the pivot needs no shuffle and no
     row id; other activity types are ignored.
     """
-    acts = _activities(record)
     out = {}
     for kind, (qty_col, cost_col) in ACTIVITY_COLUMNS.items():
         same = F.filter(acts, _type_is(kind))
@@ -124,8 +122,10 @@ def activity_totals(record: Column) -> dict[str, Column]:
 
 def pivot_activities(records: DataFrame) -> DataFrame:
     """Per record, quantity and cost totals of the eight activity types; row count unchanged."""
-    totals = activity_totals(F.col("record"))
-    return records.select(
+    # A projection of its own, so that each record is parsed once for all sixteen columns.
+    parsed = records.select("request_id", "page_no", "record_pos", _activities(F.col("record")).alias("_activities"))
+    totals = activity_totals(F.col("_activities"))
+    return parsed.select(
         "request_id", "page_no", "record_pos",
         *[v.alias(k.lower()) for k, v in totals.items()],
     )
@@ -167,7 +167,7 @@ def join_store_name(records: DataFrame, stores: DataFrame) -> DataFrame:
     """
     s = stores.select(F.col("store_code").alias("_code"), F.col("store_name"))
     r = records.withColumn("store_code", canon_code("branch"))
-    return r.join(bounded_broadcast(s), r["store_code"] == s["_code"], "left").drop("_code").withColumn(
+    return r.join(s, r["store_code"] == s["_code"], "left").drop("_code").withColumn(
         "store_name", F.coalesce(F.col("store_name"), F.lit(""))
     )
 
@@ -180,7 +180,7 @@ def conform_landing(named_records: DataFrame) -> DataFrame:
     Rows with an unparseable date are dropped.
     """
     rec = F.col("record")
-    totals = activity_totals(rec)
+    totals = activity_totals(F.col("_activities"))
     exprs = {
         "Date": F.date_format("day", "yyyy-MM-dd"),
         "Store_Name": F.col("store_name"),
@@ -193,7 +193,9 @@ def conform_landing(named_records: DataFrame) -> DataFrame:
         exprs[col] = lenient_double(_field_text(rec, field))
     exprs.update(totals)
     assert set(exprs) == set(LANDED_COLUMNS)
-    return named_records.filter(F.col("day").isNotNull()).select(
+    # Activities are parsed once, in a projection of their own.
+    parsed = named_records.filter(F.col("day").isNotNull()).withColumn("_activities", _activities(rec))
+    return parsed.select(
         *[exprs[c].cast("double").alias(c) if c in MEASURE_COLUMNS else exprs[c].alias(c) for c in LANDED_COLUMNS]
     )
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from stocksight.functions import clean_item_name, safe_divide
 from stocksight.operators.bronze import winner_order
-from stocksight.operators.silver import bounded_broadcast, dedupe_store_master, join_region
+from stocksight.operators.components import connected_components
+from stocksight.operators.silver import dedupe_store_master, join_region
 from stocksight.schema import BRONZE_KEY, MASTER_SCHEMAS, TYPED_COLUMNS
 
 
@@ -95,25 +96,17 @@ def critical_items_as_of(mart: DataFrame, as_of: dt.date, top: int = 10) -> Data
     )
 
 
-def stockout_runs(bronze_stores: DataFrame, balanced: bool = False) -> DataFrame:
+def stockout_runs(bronze_stores: DataFrame) -> DataFrame:
     """Maximal runs of consecutive reported days with closing stock at or below zero, per store and SKU.
 
     A running count of breaking rows (positive or NULL closing) labels each
     run; the labelling window and the run aggregation share the (store, sku)
-    partitioning, so the whole report costs one shuffle.  With `balanced`,
-    the running count is computed range-partitioned, so one very long series
-    is split over many tasks (`stocksight.operators.rolling`).
+    partitioning, so the whole report costs one shuffle.
     """
     df = bronze_stores.filter(F.col("date").isNotNull() & F.col("sku").isNotNull())
     df = df.withColumn("_oos", F.coalesce(F.col("closing_balance") <= 0, F.lit(False)))
-    if balanced:
-        from stocksight.operators.rolling import running_count_balanced
-
-        runs = running_count_balanced(df.withColumn("_break", ~F.col("_oos")), ["store_name", "sku"],
-                                      [F.col("date").asc()], "_break", "_run").filter("_oos")
-    else:
-        w = Window.partitionBy("store_name", "sku").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-        runs = df.withColumn("_run", F.sum(F.when(F.col("_oos"), 0).otherwise(1)).over(w)).filter("_oos")
+    w = Window.partitionBy("store_name", "sku").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    runs = df.withColumn("_run", F.sum(F.when(F.col("_oos"), 0).otherwise(1)).over(w)).filter("_oos")
     return runs.groupBy("store_name", "sku", "_run").agg(
         F.min("date").alias("start_date"),
         F.max("date").alias("end_date"),
@@ -169,12 +162,12 @@ def freezer_overflow(bronze_stores: DataFrame, chest_freezer: DataFrame, freezer
         .groupBy(F.col("outlet_name").alias("store_name"))
         .agg(F.max("available_space_in_ltr").alias("available_litres"))
     )
-    df = bronze_stores.filter(F.col("date").isNotNull()).join(bounded_broadcast(per_unit), "name", "inner")
+    df = bronze_stores.filter(F.col("date").isNotNull()).join(per_unit, "name", "inner")
     daily = df.groupBy("date", "store_name").agg(
         F.sum(F.col("closing_balance") * F.col("_litres")).alias("consumed_litres")
     )
     return (
-        daily.join(bounded_broadcast(capacity), "store_name", "inner")
+        daily.join(capacity, "store_name", "inner")
         .withColumn("overflow_litres", F.col("consumed_litres") - F.col("available_litres"))
         .filter(F.col("overflow_litres") > 0)
         .select("date", "store_name", "consumed_litres", "available_litres", "overflow_litres")
@@ -189,7 +182,7 @@ def indent_due_stores(bronze_stores: DataFrame, indent_cycle: DataFrame, as_of:
         F.col("last_indent_date").isNotNull() & F.col("indent_cycle").isNotNull()
     ).withColumn("next_indent", F.date_add("last_indent_date", F.col("indent_cycle")))
     return (
-        stores.join(bounded_broadcast(cycles), "store_name", "inner")
+        stores.join(cycles, "store_name", "inner")
         .filter(F.col("next_indent") <= day)
         .select("store_name", "last_indent_date", "indent_cycle", "next_indent")
         .distinct()
@@ -229,7 +222,7 @@ def master_coverage(bronze_stores: DataFrame, masters: dict[str, DataFrame]) ->
         else:
             keys = m.select(F.col(first).alias("_k")).distinct()
             cond = c["key_value"] == keys["_k"]
-        miss = c.join(bounded_broadcast(keys), cond, "left_anti")
+        miss = c.join(keys, cond, "left_anti")
         parts.append(miss.select(F.lit(master).alias("master"), "key_value", "bronze_rows"))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -290,24 +283,16 @@ def shrinkage_by_store_month(bronze_stores: DataFrame) -> DataFrame:
     )
 
 
-def adc_backtest(adc_rows: DataFrame, horizon: int = 7, balanced: bool = False) -> DataFrame:
+def adc_backtest(adc_rows: DataFrame, horizon: int = 7) -> DataFrame:
     """How well ADC 7 predicts the mean sales of the next `horizon` reported rows, per store.
 
     Scored rows have a full horizon of later rows in their series and non-NULL
     forecast and outcome.  The forward frame reuses the ADC's series order.
-    With `balanced`, the forward frame is computed range-partitioned, so one
-    very long series is split over many tasks (`stocksight.operators.rolling`).
     """
     order = [F.col("date").asc_nulls_last(), F.col("sku").asc_nulls_last()]
-    if balanced:
-        from stocksight.operators.rolling import forward_means_balanced
-
-        framed = forward_means_balanced(adc_rows, ["store_name", "name"], order, "sales", horizon,
-                                        "_realized", "_later")
-    else:
-        ahead = Window.partitionBy("store_name", "name").orderBy(*order).rowsBetween(1, horizon)
-        framed = adc_rows.withColumn("_later", F.count(F.lit(1)).over(ahead)).withColumn(
-            "_realized", F.avg("sales").over(ahead))
+    ahead = Window.partitionBy("store_name", "name").orderBy(*order).rowsBetween(1, horizon)
+    framed = adc_rows.withColumn("_later", F.count(F.lit(1)).over(ahead)).withColumn(
+        "_realized", F.avg("sales").over(ahead))
     scored = (
         framed
         .filter((F.col("_later") == horizon) & F.col("adc_7_days").isNotNull() & F.col("_realized").isNotNull())
@@ -343,15 +328,11 @@ def approx_cover_percentiles(cover: DataFrame, accuracy: int = 10_000) -> DataFr
     ).select("date", "store_region", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
 
 
-def product_identity_components(bronze: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components of the SKU - cleaned-name graph; one row per SKU.
+def product_identity_components(bronze: DataFrame) -> DataFrame:
+    """Connected components of the SKU - cleaned-name graph; one row per SKU, labelled by the smallest SKU.
 
-    Min-label propagation over the bipartite edge list: each name takes the
-    smallest label among its SKUs, then each SKU the smallest label among its
-    names, until no label changes.  Each round is two aggregations over the
-    distinct edges, and its labels are checkpointed to the shared checkpoint
-    folder so lineage stays one round deep.  The component is labelled by its
-    smallest SKU.
+    Each name links its SKUs to the smallest of them, which leaves the
+    components as they are; a chain of any length takes few rounds.
     """
     edges = (
         bronze.filter(F.col("sku").isNotNull() & F.col("name").isNotNull())
@@ -359,17 +340,9 @@ def product_identity_components(bronze: DataFrame, max_rounds: int = 200) -> Dat
         .distinct()
         .checkpoint()
     )
-    labels = edges.select("sku").distinct().withColumn("label", F.col("sku")).checkpoint()
-    for _ in range(max_rounds):
-        name_label = edges.join(labels, "sku").groupBy("node_name").agg(F.min("label").alias("label"))
-        new = edges.join(name_label, "node_name").groupBy("sku").agg(F.min("label").alias("label")).checkpoint()
-        old = labels.withColumnRenamed("label", "_old")
-        changed = new.join(old, "sku").filter(F.col("label") < F.col("_old")).limit(1).count()
-        labels = new
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    least = edges.groupBy("node_name").agg(F.min("sku").alias("least"))
+    labels = connected_components(edges.join(least, "node_name").select("sku", "least")).select(
+        F.col("node").alias("sku"), F.col("component").alias("label"))
     sizes = edges.join(labels, "sku").groupBy("label").agg(
         F.count_distinct("sku").alias("component_skus"),
         F.count_distinct("node_name").alias("component_names"),

@@ -12,35 +12,6 @@ from pyspark.sql import functions as F
 
 from stocksight.schema import MASTER_ATTRIBUTES, RESOLVED_COLUMNS
 
-# Masters at or below this many rows are broadcast; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, small: bool | None = None) -> DataFrame:
-    """Broadcast `df` only when it provably holds at most `max_rows` rows.
-
-    The check reads at most `max_rows + 1` rows.  A larger side is returned
-    as is, and the planner (with AQE) picks a shuffle join for it.  `small`
-    passes a bound already established (see `small_masters`).
-    """
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
-def small_masters(masters: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, bool]:
-    """Which masters hold at most `max_rows` rows, from one job reading at most `max_rows + 1` rows of each.
-
-    A projection, filter, aggregate or deduplication of a master is no larger
-    than the master, so the bound carries over to what the joins broadcast.
-    """
-    parts = [m.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("master"), "n")
-             for name, m in masters.items()]
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    return {r["master"]: r["n"] <= max_rows for r in counts.collect()}
-
 
 def dedupe_store_master(master: DataFrame) -> DataFrame:
     """One row per upper(trim(outlet_name)), preferring a real city.
@@ -65,32 +36,32 @@ def dedupe_store_master(master: DataFrame) -> DataFrame:
     )
 
 
-def join_region(df: DataFrame, outlet_category: DataFrame, small: bool | None = None) -> DataFrame:
+def join_region(df: DataFrame, outlet_category: DataFrame) -> DataFrame:
     """Exact store name -> store_region (the master's location)."""
     m = outlet_category.select(F.col("store_name").alias("_k"), F.col("location").alias("store_region"))
-    return df.join(bounded_broadcast(m, small=small), df["store_name"] == m["_k"], "left").drop("_k")
+    return df.join(m, df["store_name"] == m["_k"], "left").drop("_k")
 
 
-def join_item_category(df: DataFrame, item_category: DataFrame, small: bool | None = None) -> DataFrame:
+def join_item_category(df: DataFrame, item_category: DataFrame) -> DataFrame:
     """Exact raw item name -> criticality, frozen_ambient, case_size."""
     m = item_category.select(F.col("name").alias("_k"), "criticality", "frozen_ambient", "case_size")
-    return df.join(bounded_broadcast(m, small=small), df["name"] == m["_k"], "left").drop("_k")
+    return df.join(m, df["name"] == m["_k"], "left").drop("_k")
 
 
-def join_item_volume(df: DataFrame, chest_freezer: DataFrame, small: bool | None = None) -> DataFrame:
+def join_item_volume(df: DataFrame, chest_freezer: DataFrame) -> DataFrame:
     """Exact raw item name -> litres of freezer space per unit."""
     m = chest_freezer.select(F.col("item_name").alias("_k"), "frozen_capacity_in_ltr_for_one_unit")
-    return df.join(bounded_broadcast(m, small=small), df["name"] == m["_k"], "left").drop("_k")
+    return df.join(m, df["name"] == m["_k"], "left").drop("_k")
 
 
-def join_freezer_capacity(df: DataFrame, freezer_capacity: DataFrame, small: bool | None = None) -> DataFrame:
+def join_freezer_capacity(df: DataFrame, freezer_capacity: DataFrame) -> DataFrame:
     """Exact store name -> available freezer litres."""
     m = freezer_capacity.select(F.col("outlet_name").alias("_k"), "available_space_in_ltr")
-    return df.join(bounded_broadcast(m, small=small), df["store_name"] == m["_k"], "left").drop("_k")
+    return df.join(m, df["store_name"] == m["_k"], "left").drop("_k")
 
 
 def join_store_master(df: DataFrame, store_master: DataFrame, deduped: bool = False,
-                      small: bool | None = None, trim_keys: bool = False) -> DataFrame:
+                      trim_keys: bool = False) -> DataFrame:
     """Case-insensitive but untrimmed store name -> outlet type, coaches, city, state.
 
     The master is deduplicated on the trimmed name but matched untrimmed, so a
@@ -105,7 +76,7 @@ def join_store_master(df: DataFrame, store_master: DataFrame, deduped: bool = Fa
         F.col("mode").alias("outlet_type"),
         "field_coach", "area_coach", "city", "state",
     )
-    return df.join(bounded_broadcast(m, small=small), norm(df["store_name"]) == m["_k"], "left").drop("_k")
+    return df.join(m, norm(df["store_name"]) == m["_k"], "left").drop("_k")
 
 
 def dedupe_master(master: DataFrame) -> DataFrame:
@@ -115,10 +86,10 @@ def dedupe_master(master: DataFrame) -> DataFrame:
     return master.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def join_indent_cycle(df: DataFrame, indent_cycle: DataFrame, small: bool | None = None) -> DataFrame:
+def join_indent_cycle(df: DataFrame, indent_cycle: DataFrame) -> DataFrame:
     """Exact store name -> last indent date and indent cycle length (days)."""
     m = indent_cycle.select(F.col("store_name").alias("_k"), "last_indent_date", "indent_cycle")
-    return df.join(bounded_broadcast(m, small=small), df["store_name"] == m["_k"], "left").drop("_k")
+    return df.join(m, df["store_name"] == m["_k"], "left").drop("_k")
 
 
 def adc_window(frame_rows: int, ties: list[str] | None = None) -> Window:
@@ -132,7 +103,7 @@ def adc_window(frame_rows: int, ties: list[str] | None = None) -> Window:
     return Window.partitionBy("store_name", "name").orderBy(*order).rowsBetween(-(frame_rows - 1), 0)
 
 
-def rolling_adc(df: DataFrame, windows: tuple[int, int] = (7, 28), balanced: bool = False) -> DataFrame:
+def rolling_adc(df: DataFrame, windows: tuple[int, int] = (7, 28)) -> DataFrame:
     """Average daily consumption: mean non-NULL sales over the last 7 and 28 observed rows.
 
     Frames count rows, not days, so gaps are skipped and short frames at the
@@ -140,46 +111,33 @@ def rolling_adc(df: DataFrame, windows: tuple[int, int] = (7, 28), balanced: boo
     shuffle, one sort and one window operator for the pair.  Master
     attributes present on the rows break ties between fanned-out copies.
 
-    A series is one window partition, i.e. one task.  With `balanced`, rows
-    are range-partitioned instead, so a series holding a large share of all
-    rows is split over many tasks (see `stocksight.operators.rolling`); the
-    results are the same.
+    A series is one window partition, i.e. one task; it is bounded by the days
+    of history times the SKUs that share its item name.
     """
     short, long_ = windows
     ties = [c for c in MASTER_ATTRIBUTES if c in df.columns]
-    if balanced:
-        from stocksight.operators.rolling import rolling_means_balanced
-
-        order = [F.col("date").asc_nulls_last(), F.col("sku").asc_nulls_last()]
-        order += [F.col(c).asc_nulls_last() for c in ties]
-        out = rolling_means_balanced(df, ["store_name", "name"], order, "sales",
-                                     {"adc_7_days": short, "adc_28_days": long_})
-        return out
     return df.withColumn("adc_7_days", F.avg("sales").over(adc_window(short, ties))).withColumn(
         "adc_28_days", F.avg("sales").over(adc_window(long_, ties))
     )
 
 
 def resolve(bronze: DataFrame, masters: dict[str, DataFrame], dedupe_masters: bool = False,
-            trim_keys: bool = False, balanced_series: bool = False) -> DataFrame:
+            trim_keys: bool = False) -> DataFrame:
     """Bronze rows with a store name, the six master attributes, then ADC 7 and 28.
 
     By default repeated master keys multiply rows, as the warehouse always
     did; `dedupe_masters` keeps one row per key of every master first, so no
     row is multiplied.  `trim_keys` matches the store master on trimmed names.
-    `balanced_series` computes the averages range-partitioned, for data where
-    one store and item series holds a large share of all rows.
     """
-    small = small_masters(masters)
     if dedupe_masters:
         masters = {n: (m if n == "store_master_data" else dedupe_master(m)) for n, m in masters.items()}
     df = bronze.filter(F.col("store_name").isNotNull())
-    df = join_region(df, masters["outlet_category"], small["outlet_category"])
-    df = join_item_category(df, masters["item_category"], small["item_category"])
-    df = join_item_volume(df, masters["chest_freezer_data"], small["chest_freezer_data"])
-    df = join_freezer_capacity(df, masters["freezer_capacity_data"], small["freezer_capacity_data"])
-    df = join_store_master(df, masters["store_master_data"], small=small["store_master_data"], trim_keys=trim_keys)
-    df = join_indent_cycle(df, masters["indent_cycle_data"], small["indent_cycle_data"])
-    df = rolling_adc(df, balanced=balanced_series)
+    df = join_region(df, masters["outlet_category"])
+    df = join_item_category(df, masters["item_category"])
+    df = join_item_volume(df, masters["chest_freezer_data"])
+    df = join_freezer_capacity(df, masters["freezer_capacity_data"])
+    df = join_store_master(df, masters["store_master_data"], trim_keys=trim_keys)
+    df = join_indent_cycle(df, masters["indent_cycle_data"])
+    df = rolling_adc(df)
     assert all(c in df.columns for c in MASTER_ATTRIBUTES)
     return df.select(*RESOLVED_COLUMNS)

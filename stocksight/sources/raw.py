@@ -66,7 +66,7 @@ def scan_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_raw(spark: SparkSession, root: str, raw_path: str, ingested_at: dt.datetime) -> None:
     """Append every landed file under `root` to the raw table; files seen before are loaded again."""
-    rows = payload_rows(scan_landing(spark, root), root, F.lit(ingested_at).cast("timestamp_ntz"))
+    rows = payload_rows(scan_landing(spark, root), root, F.lit(str(ingested_at)).cast("timestamp_ntz"))
     rows.write.mode("append").partitionBy("_load_dt").parquet(raw_path)
 
 

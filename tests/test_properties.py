@@ -208,72 +208,10 @@ def test_stream_to_bronze_survives_restarts_and_equals_full_build(spark, sf001):
     assert sorted(map(str, got.collect())) == sorted(map(str, full.collect()))
 
 
-def test_balanced_rolling_adc_equals_window(spark, sf001):
-    from stocksight.operators import silver as S
-    from stocksight.plans import layers as L
-    from stocksight.sources.tables import read_masters
-
-    bronze = L.bronze_full(spark, sf001)
-    masters = read_masters(spark, sf001)
-    plain = S.resolve(bronze, masters)
-    balanced = S.resolve(bronze, masters, balanced_series=True)
-    assert sorted(map(str, plain.collect())) == sorted(map(str, balanced.collect()))
-
-
-def test_balanced_rolling_splits_a_hot_series(spark):
-    from stocksight.operators.rolling import rolling_means_balanced
-    from stocksight.operators.silver import rolling_adc
-
-    rng = random.Random(11)
-    rows = [("Hot", "Cone", D(2020, 1, 1) + dt.timedelta(days=i), 1, rng.choice([None, 1.5, 2.25, 7.0, -1.0]))
-            for i in range(3000)]
-    rows += [("Cold", "Cup", D(2020, 1, 1) + dt.timedelta(days=i), 2, float(i)) for i in range(40)]
-    df = spark.createDataFrame(rows, "store_name string, name string, date date, sku int, sales double")
-    order = [F.col("date").asc_nulls_last(), F.col("sku").asc_nulls_last()]
-    balanced = rolling_means_balanced(df, ["store_name", "name"], order, "sales",
-                                      {"adc_7_days": 7, "adc_28_days": 28}, num_partitions=16)
-    # The hot series really is spread over several tasks.
-    spread = balanced.filter(F.col("store_name") == "Hot").select(F.spark_partition_id()).distinct().count()
-    assert spread > 4
-    assert sorted(map(str, balanced.collect())) == sorted(map(str, rolling_adc(df).collect()))
-
-
-def test_balanced_stockout_runs_equal_window(spark, sf001):
-    from stocksight.plans import layers as L
-
-    bronze = L.bronze_stores(spark, sf001)
-    plain = sorted(map(str, R.stockout_runs(bronze).collect()))
-    assert plain and plain == sorted(map(str, R.stockout_runs(bronze, balanced=True).collect()))
-
-
-def test_balanced_adc_backtest_equals_window(spark, sf001):
-    from stocksight.operators import silver as S
-    from stocksight.plans import layers as L
-
-    import pytest
-
-    adc = S.rolling_adc(L.bronze_stores(spark, sf001))
-    plain = {r.store_name: r for r in R.adc_backtest(adc).collect()}
-    balanced = {r.store_name: r for r in R.adc_backtest(adc, balanced=True).collect()}
-    assert plain and plain.keys() == balanced.keys()
-    for k, r in plain.items():
-        b = balanced[k]
-        # The per-store means sum the same errors in a partition-dependent order.
-        assert r.scored_rows == b.scored_rows
-        assert (r.mean_abs_error, r.bias) == pytest.approx((b.mean_abs_error, b.bias), rel=1e-12, abs=1e-12)
-
-
-def test_forward_means_split_a_hot_series(spark):
-    from pyspark.sql import Window
-
-    from stocksight.operators.rolling import forward_means_balanced
-
-    rng = random.Random(5)
-    rows = [("Hot", "Cone", D(2020, 1, 1) + dt.timedelta(days=i), rng.choice([None, 1.0, 2.5, -4.0]))
-            for i in range(2000)] + [("Cold", "Cup", D(2020, 1, 1), 3.0)]
-    df = spark.createDataFrame(rows, "store_name string, name string, date date, sales double")
-    order = [F.col("date").asc_nulls_last()]
-    got = forward_means_balanced(df, ["store_name", "name"], order, "sales", 7, "m", "k", num_partitions=16)
-    ahead = Window.partitionBy("store_name", "name").orderBy(*order).rowsBetween(1, 7)
-    want = df.withColumn("m", F.avg("sales").over(ahead)).withColumn("k", F.count(F.lit(1)).over(ahead))
-    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+def test_a_long_chain_of_skus_is_one_product(spark):
+    order = list(range(1000))
+    random.Random(1).shuffle(order)  # neighbours on the chain get unrelated codes
+    rows = [(f"S{order[k + j]:04}", f"name {k}") for k in range(999) for j in (0, 1)] + [("X", "alone"), (None, "name 1"), ("Y", None)]
+    got = R.product_identity_components(spark.createDataFrame(rows, "sku string, name string")).collect()
+    assert {(r.component_sku, r.component_skus) for r in got if r.sku != "X"} == {("S0000", 1000)}
+    assert len(got) == 1001
