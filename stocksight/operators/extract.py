@@ -9,6 +9,7 @@ lookups instead of a per-row Python parser.  Everything stays JVM-side.
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,18 @@ def _field_text(v: Column, field: str) -> Column:
     return F.try_variant_get(v, f"$.{field}", "string")
 
 
+def parse_page(body: Column) -> Column:
+    """The page's JSON value as a VARIANT, NULL when the body is anything more or less than one value.
+
+    The parser stops after the first value, so the body is read as an array's first
+    element: text after it then breaks the array or moves the mark that ends it.
+    """
+    mark = "end of page"
+    parts = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{mark}"]')))
+    whole = F.try_variant_get(parts, "$[1]", "string") == mark
+    return F.when(whole, F.try_variant_get(parts, "$[0]", "variant"))
+
+
 def paged_scan(pages: DataFrame) -> DataFrame:
     """Every page a request's cursor reaches, with its outcome.
 
@@ -40,8 +53,7 @@ def paged_scan(pages: DataFrame) -> DataFrame:
     missing, NULL or ''; pages before a failure are kept.  The per-request stop
     is a window over request_id, whose pages are few.
     """
-    v = F.try_parse_json("body")
-    df = pages.withColumn("_v", v)
+    df = pages.withColumn("_v", parse_page(F.col("body")))
     ok = F.coalesce(F.col("status") == 200, F.lit(False)) & is_object(F.col("_v"))
     last_key = _field_text(F.col("_v"), "lastKey")
     df = df.withColumn("ok", ok).withColumn(
@@ -207,11 +219,13 @@ def request_window(
     exclude_today: bool = True,
     today: dt.date | None = None,
     default_days_back: int = 5,
+    zone: str | None = None,
 ) -> tuple[dt.date, dt.date]:
     """The inclusive business-date window of a run, validated before anything is built.
 
     Explicit bounds come as a pair.  Rolling windows are [today-n, today-1], or
     [today-n+1, today] with today included; an override of 0 means the default.
+    `zone` names the time zone whose date is today, else the machine's is taken.
     """
     if start is not None or end is not None:
         if start is None or end is None:
@@ -220,7 +234,7 @@ def request_window(
         n = days_back or default_days_back
         if n < 1:
             raise ValueError("days_back must be at least 1")
-        today = today or dt.date.today()
+        today = today or dt.datetime.now(ZoneInfo(zone) if zone else None).date()
         if exclude_today:
             start, end = today - dt.timedelta(days=n), today - dt.timedelta(days=1)
         else:

@@ -127,8 +127,14 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_keys(df).select("date", "store_name", "name", "date_key", "store_key", "product_key")
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """A table rebuilt in a fresh folder, read back."""
+    return W.write_table(df, f"{new_work_dir(df.sparkSession, name)}/{name}")
+
+
 def conformed_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.conformed(spark, data_dir)
+    """The conformed table, written as a full rebuild, read back."""
+    return _written(L.conformed(spark, data_dir), "conformed")
 
 
 # ---------------------------------------------------------------- gold
@@ -174,16 +180,16 @@ def next_indent_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reporting mart as of the newest business date."""
-    return L.mart(spark, data_dir)
+    """The reporting mart as of the newest business date, written as a full rebuild, read back."""
+    return _written(L.mart(spark, data_dir), "inventory_summary")
 
 
 def fact_item_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.fact_item_balance(L.conformed(spark, data_dir))
+    return _written(G.fact_item_balance(L.conformed(spark, data_dir)), "fact_item_balance")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.dim_date(L.conformed(spark, data_dir))
+    return _written(G.dim_date(L.conformed(spark, data_dir)), "dim_date")
 
 
 def _run_ts() -> dt.datetime:
@@ -191,15 +197,15 @@ def _run_ts() -> dt.datetime:
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.dim_store(L.conformed(spark, data_dir), _run_ts())
+    return _written(G.dim_store(L.conformed(spark, data_dir), _run_ts()), "dim_store")
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.dim_product(L.conformed(spark, data_dir), _run_ts())
+    return _written(G.dim_product(L.conformed(spark, data_dir), _run_ts()), "dim_product")
 
 
 def _gold_for_checks(spark, data_dir):
-    conformed = L.conformed(spark, data_dir)
+    conformed = conformed_distinct(spark, data_dir)  # written once for the five tables built on it
     ts = _run_ts()
     dims = {"dim_date": G.dim_date(conformed), "dim_store": G.dim_store(conformed, ts),
             "dim_product": G.dim_product(conformed, ts)}

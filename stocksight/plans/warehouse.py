@@ -31,7 +31,7 @@ from stocksight.operators.gold import (
 from stocksight.operators.silver import resolve
 from stocksight.policy import DEFAULT_POLICY, Policy
 from stocksight.schema import BRONZE_COLUMNS, BRONZE_KEY, SKU_TYPE
-from stocksight.sources.storage import is_empty, read_parquet_or_none
+from stocksight.sources.storage import finish_swap, is_empty, read_parquet_or_none, swap_partitions
 
 BRONZE_SCHEMA = T.StructType(
     [
@@ -49,14 +49,9 @@ BRONZE_SCHEMA = T.StructType(
 )
 
 
-def write_partitioned_by_date(df: DataFrame, path: str, dynamic: bool) -> None:
-    """Write a table partitioned by `date`; dynamic mode replaces only the dates present in `df`."""
-    w = df.hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
-    if dynamic:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    else:
-        w = w.option("partitionOverwriteMode", "static")
-    w.parquet(path)
+def write_partitioned_by_date(df: DataFrame, path: str) -> None:
+    """Write a whole table partitioned by `date`."""
+    df.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
 
 
 def read_bronze(spark: SparkSession, path: str, extra: list[str] | None = None) -> DataFrame | None:
@@ -70,7 +65,7 @@ def read_bronze(spark: SparkSession, path: str, extra: list[str] | None = None)
 
 def build_bronze_full(spark: SparkSession, raw: DataFrame, bronze_path: str) -> DataFrame:
     """First load or full refresh: type every raw row, keep the newest version per key, overwrite bronze."""
-    write_partitioned_by_date(latest_version(typed_extract(raw)), bronze_path, dynamic=False)
+    write_partitioned_by_date(latest_version(typed_extract(raw)), bronze_path)
     return read_bronze(spark, bronze_path)
 
 
@@ -88,17 +83,6 @@ def date_filter(dates: list):
     return cond
 
 
-def upsert_touched_dates(spark: SparkSession, target_path: str, merged: DataFrame, staging_path: str) -> None:
-    """Stage the merged rows of the touched dates, then swap those date partitions into the target.
-
-    Staging is a written table: the target is never read and overwritten by
-    the same plan, and a lost executor during the swap re-reads the stage.
-    """
-    merged.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    write_partitioned_by_date(staged, target_path, dynamic=True)
-
-
 def build_bronze_incremental(
     spark: SparkSession,
     raw: DataFrame,
@@ -118,6 +102,7 @@ def build_bronze_incremental(
     With no bronze, or an empty one, this is a full build.  Rerunning the same
     batch gives the same table.
     """
+    finish_swap(spark, bronze_path, "date", staging_path)
     target = read_bronze(spark, bronze_path)
     if full_refresh or is_empty(target):
         return build_bronze_full(spark, raw, bronze_path)
@@ -255,13 +240,14 @@ def merge_batch(spark: SparkSession, target_path: str, batch: DataFrame, staging
     inserted and nothing is deleted.  Applying the same batch again gives the
     same table.  Without a target, the batch becomes the table.
     """
+    finish_swap(spark, target_path, "date", staging_path)
     target = read_bronze(spark, target_path)
     batch = batch.persist()
     dates = touched_dates(batch)
     if target is None:
-        write_partitioned_by_date(batch, target_path, dynamic=False)
+        write_partitioned_by_date(batch, target_path)
     elif dates:
         stored = target.filter(date_filter(dates))
-        upsert_touched_dates(spark, target_path, merge_upsert(stored, batch, BRONZE_KEY), staging_path)
+        swap_partitions(merge_upsert(stored, batch, BRONZE_KEY), target_path, "date", staging_path)
     batch.unpersist()
     return read_bronze(spark, target_path)

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -44,8 +45,43 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFra
         df = reader.parquet(path)
         df.schema  # resolves the path eagerly
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise  # a table that exists but cannot be read is not a missing one
+
+
+def _write_staged(spark: SparkSession, path: str, column: str, staging: str) -> None:
+    staged = spark.read.parquet(f"{staging}/rows")
+    staged.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    _mark(spark, staging, pending=False)
+
+
+def _mark(spark: SparkSession, staging: str, pending: bool) -> None:
+    spark.range(1, numPartitions=1).select(F.lit(pending).alias("pending")).write.mode("overwrite").parquet(f"{staging}/state")
+
+
+def finish_swap(spark: SparkSession, path: str, column: str, staging: str) -> None:
+    """Complete a swap that stopped half-way; call it before reading a table to merge into it.
+
+    Replaced partitions are deleted before the new ones are in place, so after a
+    crash only the staged copy is whole.  It is written again in full.
+    """
+    state = read_parquet_or_none(spark, f"{staging}/state", "pending boolean")
+    if state is not None and not is_empty(state.where("pending")):
+        _write_staged(spark, path, column, staging)
+
+
+def swap_partitions(rows: DataFrame, path: str, column: str, staging: str) -> None:
+    """Replace the partitions of `column` that `rows` has, from a staged copy that the next swap overwrites.
+
+    The target is never read and overwritten by the same plan, and `finish_swap`
+    completes the swap if it is interrupted.
+    """
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").parquet(f"{staging}/rows")
+    _mark(spark, staging, pending=True)
+    _write_staged(spark, path, column, staging)
 
 
 def is_empty(df: DataFrame | None) -> bool:

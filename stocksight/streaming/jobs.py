@@ -14,18 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stocksight.operators.bronze import HAS_HCC, exclude_stores, latest_version, typed_extract
-from stocksight.operators.extract import gate_columns, is_object
+from stocksight.operators.extract import gate_columns, is_object, parse_page
 from stocksight.operators.reports import store_day_totals
 from stocksight.plans.warehouse import (
     date_filter,
     read_bronze,
     touched_dates,
     upsert_by_rank,
-    upsert_touched_dates,
 )
 from stocksight.schema import LANDED_COLUMNS, LANDED_SCHEMA, PAGES_SCHEMA, RAW_SCHEMA
 from stocksight.sources.raw import load_date, relative_source
-from stocksight.sources.storage import read_parquet_or_none
+from stocksight.sources.storage import finish_swap, read_parquet_or_none, swap_partitions
 
 
 def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
@@ -81,9 +80,10 @@ def upsert_bronze_batch(spark: SparkSession, batch: DataFrame, bronze_path: str,
     winners = latest_version(typed_extract(batch), keep_flag=True).persist()
     dates = touched_dates(winners)
     if dates:
+        finish_swap(spark, bronze_path, "date", staging_path)
         stored = read_bronze(spark, bronze_path, extra=[HAS_HCC])
         stored = None if stored is None else stored.filter(date_filter(dates))
-        upsert_touched_dates(spark, bronze_path, upsert_by_rank(stored, winners), staging_path)
+        swap_partitions(upsert_by_rank(stored, winners), bronze_path, "date", staging_path)
     winners.unpersist()
     return dates
 
@@ -104,7 +104,7 @@ def stream_to_bronze(
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_bronze_batch(batch.sparkSession, batch, bronze_path, f"{bronze_path}_staging/{batch_id}")
+        upsert_bronze_batch(batch.sparkSession, batch, bronze_path, f"{bronze_path}_staging")
 
     src = _file_stream(spark, raw_source, RAW_SCHEMA, max_files_per_trigger)
     writer = src.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -129,24 +129,17 @@ def stream_store_day_totals(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        dates = upsert_bronze_batch(s, batch, bronze_path, f"{bronze_path}_staging/{batch_id}")
+        dates = upsert_bronze_batch(s, batch, bronze_path, f"{bronze_path}_staging")
         if dates:
             bronze = read_bronze(s, bronze_path).filter(date_filter(dates))
             totals = store_day_totals(exclude_stores(bronze))
-            upsert_touched_dates(s, totals_path, totals, f"{totals_path}_staging/{batch_id}")
+            swap_partitions(totals, totals_path, "date", f"{totals_path}_staging")
 
     src = _file_stream(spark, raw_source, RAW_SCHEMA, max_files_per_trigger)
     writer = src.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
-def _swap_partitions(spark: SparkSession, rows: DataFrame, path: str, column: str, staging: str) -> None:
-    rows.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
-
-
 def _read_like(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """Read a partitioned table with its declared schema, so an all-NULL partition column keeps its type."""
     return read_parquet_or_none(spark, path, schema)
@@ -180,12 +173,13 @@ def stream_load_monitor(
         changed = changed.persist()
         dates = [r[0] for r in changed.select("load_dt").distinct().collect()]
         if dates:
+            finish_swap(s, pairs_path, "load_dt", f"{monitor_path}_staging/pairs")
             stored = _read_like(s, pairs_path, changed.schema)
             merged = changed
             if stored is not None:
                 old = stored.filter(_values_filter("load_dt", dates))
                 merged = old.join(changed, ["load_dt", "ingested_at"], "left_anti").unionByName(changed)
-            _swap_partitions(s, merged, pairs_path, "load_dt", f"{monitor_path}_staging/pairs-{batch_id}")
+            swap_partitions(merged, pairs_path, "load_dt", f"{monitor_path}_staging/pairs")
             pairs = _read_like(s, pairs_path, changed.schema).filter(_values_filter("load_dt", dates))
             summary = pairs.groupBy("load_dt").agg(
                 F.sum("rows").cast("long").alias("rows"),
@@ -197,7 +191,7 @@ def stream_load_monitor(
                 F.timestamp_diff("MICROSECOND", F.col("load_dt").cast("timestamp_ntz"),
                                  F.col("first_ingested_at")) / F.lit(3.6e9),
             )
-            _swap_partitions(s, summary, monitor_path, "load_dt", f"{monitor_path}_staging/summary-{batch_id}")
+            swap_partitions(summary, monitor_path, "load_dt", f"{monitor_path}_staging/summary")
         changed.unpersist()
 
     src = _file_stream(spark, raw_source, RAW_SCHEMA, max_files_per_trigger)
@@ -241,12 +235,13 @@ def stream_fetch_gate(
         ).persist()
         runs = [r[0] for r in outcomes.select("run_date").distinct().collect()]
         if runs:
+            finish_swap(s, requests_path, "run_date", f"{gate_path}_staging/req")
             stored = _read_like(s, requests_path, outcomes.schema)
             merged = outcomes
             if stored is not None:
                 old = stored.filter(_values_filter("run_date", runs))
                 merged = old.join(outcomes, ["run_date", "request_id"], "left_anti").unionByName(outcomes)
-            _swap_partitions(s, merged, requests_path, "run_date", f"{gate_path}_staging/req-{batch_id}")
+            swap_partitions(merged, requests_path, "run_date", f"{gate_path}_staging/req")
             req = _read_like(s, requests_path, outcomes.schema).filter(_values_filter("run_date", runs))
             tot = req.groupBy("run_date").agg(
                 F.count(F.lit(1)).alias("attempts"),
@@ -256,11 +251,12 @@ def stream_fetch_gate(
             g = gate_columns(F.col("attempts"), F.col("failures"), F.col("rows"), max_failure_percent)
             gate = tot.select("run_date", "attempts", "failures", "rows",
                               *[v.alias(k) for k, v in g.items()])
-            _swap_partitions(s, gate, gate_path, "run_date", f"{gate_path}_staging/gate-{batch_id}")
+            swap_partitions(gate, gate_path, "run_date", f"{gate_path}_staging/gate")
         outcomes.unpersist()
 
     src = _file_stream(spark, pages_source, PAGES_SCHEMA, max_files_per_trigger)
-    v = F.try_parse_json("body")
+    src = src.withColumn("_v", parse_page(F.col("body")))
+    v = F.col("_v")
     ok = F.coalesce(F.col("status") == 200, F.lit(False)) & is_object(v)
     last_key = F.try_variant_get(v, "$.lastKey", "string")
     objects = F.coalesce(
