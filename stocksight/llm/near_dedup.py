@@ -7,9 +7,9 @@ weighted Jaccard similarity; three draws in a row make a band.  Texts that share
 band are compared on their full shingles, and those of 0.8 or more are linked.
 
 Equal texts are taken once.  Texts that share a band are first compared with one
-of them each, so a group of any size costs one comparison a text.  Pairs that are
-still in different groups then are compared one by one, by bands fine enough to
-hold few texts.
+of them each, so a group of any size costs about one comparison a text.  Then each
+text meets those of its bands that are still in other groups, first the ones that
+resemble most of the band, until all such pairs are linked or compared.
 """
 
 from __future__ import annotations
@@ -33,8 +33,10 @@ COUNTED = 1 << 16
 #: Share of equal draws below which two texts cannot be similar: over four deviations under the threshold.
 LEAST_EQUAL = 0.5
 
-#: Texts of a band that are all compared with one another.
-FEW = 16
+#: Texts of a band on either side of the pairs that one task looks at together.
+BLOCK = 2048
+#: Times as many texts that a text is compared with in the next round.
+WIDER = 8
 
 
 def word_weights(docs: DataFrame) -> np.ndarray:
@@ -168,13 +170,15 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
         run = lambda batches: (pa.RecordBatch.from_arrays([*own.columns, *more], ["a", "b", "similar"]) for own, more in compare(batches))
         return both.select("a", "b", "text_a", "text_b").mapInArrow(run, result).where("similar").select("a", "b")
 
-    # Every text with the least of all that it shares a band with, then with each band's least and greatest, if still apart.
+    # Every text with the least of all that it shares a band with, then with more and more of those still apart.
     first = met.groupBy(F.col("node").alias("a")).agg(F.min("centre").alias("b")).where("a != b")
-    links = linked(first).checkpoint()
-    for rows, pairs_of in ((met, _ends), (texts.select("node", "draws"), _rest)):
-        groups = connected_components(links).withColumnRenamed("component", "group")
-        placed = rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-        links = links.union(linked(pairs_of(placed, groups))).checkpoint()
+    links, most, left = linked(first).checkpoint(), 1, True
+    codes = texts.select("node", F.transform("draws", lambda x: x.bitwiseAND(127).cast("byte")).alias("code"))
+    while left:
+        pairs = _apart(met.select("node", "band"), codes, connected_components(links), most).checkpoint()
+        left = not pairs.where("more").isEmpty()
+        links = links.union(linked(pairs.select("a", "b").distinct())).checkpoint()
+        most *= WIDER
     groups = connected_components(links)
     found = nodes.join(groups, "node", "left").withColumn("class", F.coalesce("component", "node"))
     sizes = found.where("class is not null").groupBy("class").agg(F.min(F.struct("key")).alias("least"), F.count("*").alias("copies"))
@@ -183,24 +187,41 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
         F.col("key").alias(key), F.when(alone, F.col("key")).otherwise(F.col("least.key")).alias("group_id"), F.coalesce("copies", F.lit(1).cast("long")).alias("copies"))
 
 
-def _ends(placed: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each text with the least and greatest text of its bands, where they are in another group."""
-    pairs = placed.select("group", F.col("node").alias("a"), F.explode(F.array("centre", "last")).alias("b")).where("a != b").distinct()
-    other = groups.select(F.col("node").alias("b"), F.col("group").alias("other"))
-    return pairs.join(other, "b", "left").where(F.col("group") != F.coalesce("other", "b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _apart(met: DataFrame, codes: DataFrame, groups: DataFrame, most: int) -> DataFrame:
+    """Pairs (a, b) in different groups that share a band and at least LEAST_EQUAL of their draws, and whether a has `more` of them.
 
-
-def _rest(placed: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs in different groups that share a band of few texts, among bands of 3, 6, 12 and 24 draws.
-
-    Many texts share a band when they have a passage in common.  Texts that are
-    similar beyond it also share draws from the rest, and so a longer band or one
-    that the passage has no part in.
+    Each text outside the largest group of a band gets up to `most` others there,
+    those first that share the most draws with the texts on the other side: copies
+    may resemble their original only, and it is the one that resembles them all.
     """
-    draw = lambda k: F.col("draws")[k % (BANDS * DRAWS)]
-    keys = F.array(*(F.xxhash64(F.lit(b), F.lit(size), *(draw(b * DRAWS + k) for k in range(size))) for size in (3, 6, 12, 24) for b in range(BANDS)))
-    member = placed.select("node", "group", F.explode(keys).alias("band"))
-    apart = member.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where(f"low != high and n <= {FEW}").select("band")
-    left = member.join(apart, "band").select("band", F.col("node").alias("a"), F.col("group").alias("of_a"))
-    right = left.select("band", F.col("a").alias("b"), F.col("of_a").alias("of_b"))
-    return left.join(right, "band").where("a < b and of_a != of_b").select("a", "b").distinct()
+    placed = met.join(groups.withColumnRenamed("component", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
+    sizes = placed.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups"))
+    parts = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = sizes.where("groups > 1").select("band", F.col("main.group").alias("main"), parts(F.col("n") - F.col("main.n")).alias("rows"), parts(F.col("n")).alias("columns"))
+    member = placed.join(sizes, "band").join(codes, "node")
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    fields = lambda outside: (F.lit(outside).alias("outside"), "node", "group", "code")
+    outside = member.where("group != main").select("band", own("rows").alias("row"), every("columns").alias("column"), *fields(True))
+    inside = member.select("band", every("rows").alias("row"), own("columns").alias("column"), *fields(False))
+
+    def meet(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        outside = block["outside"].to_numpy()
+        code = block["code"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+        group = block["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+        rows, columns = np.flatnonzero(outside), np.flatnonzero(~outside)
+        equal = np.zeros((len(rows), len(columns)), np.uint8)
+        for x, y in zip(code[rows].T.copy(), code[columns].T.copy()):
+            equal += x[:, None] == y
+        equal[equal < LEAST_EQUAL * BANDS * DRAWS] = 0
+        order = np.argsort(-equal.sum(0, dtype=np.int64), kind="stable")
+        columns = columns[order]
+        apart = (equal[:, order] > 0) & (group[rows][:, None] != group[columns])
+        more = apart.sum(1) > most
+        a, b = np.nonzero(apart & (np.cumsum(apart, axis=1, dtype=np.int32) <= most))
+        node = block["node"]
+        return pa.table({"a": node.take(pa.array(rows[a])), "b": node.take(pa.array(columns[b])), "more": pa.array(more[a])})
+
+    pairs = outside.union(inside).groupBy("band", "row", "column").applyInArrow(meet, "a binary, b binary, more boolean")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "more").distinct()

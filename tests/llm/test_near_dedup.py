@@ -73,3 +73,17 @@ def test_repeated_rows_and_empty_table(spark):
     got = sorted((str(r.doc_id), str(r.group_id), r.copies) for r in N.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert got == [("1", "None", 3), ("1", "None", 3), ("2", "2", 1), ("None", "None", 3)]
     assert N.group_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_copies_that_resemble_only_their_original_are_one_group(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(7))
+    base = [word() for _ in range(500)]
+    rows = [(0, " ".join(base))]
+    for key in range(1, 1001):
+        text = list(base)
+        for at in rng.sample(range(500), 8):
+            text[at] = rng.choice(base)
+        rows.append((key, " ".join(text)))
+    got = [r.group_id for r in N.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()]
+    assert set(got) == {0}
