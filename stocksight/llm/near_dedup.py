@@ -28,8 +28,6 @@ from stocksight.operators.components import connected_components
 
 SHINGLE, SIMILAR = 5, 0.8
 BANDS, DRAWS = 13, 3
-#: Places of the table that counts in how many documents a word is, by its hash.
-COUNTED = 1 << 16
 #: Share of equal draws below which two texts cannot be similar: over four deviations under the threshold.
 LEAST_EQUAL = 0.5
 
@@ -39,27 +37,33 @@ BLOCK = 2048
 WIDER = 8
 
 
-def word_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of words by hash, over all documents; the table's size does not depend on them."""
+def word_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words in several documents, in order, and their inverse document frequencies; last, that of all other words.
+
+    Every process holds them: 12 bytes for each word that more than one document has.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTED + 1, np.int64)
         for batch in batches:
             for _, _, data, at in slices(batch.column(0)):
                 _, _, hashes, rows = words(data, at)
-                total[:-1] += np.bincount(np.unique(rows * COUNTED + (hashes % COUNTED).astype(np.int64)) % COUNTED, minlength=COUNTED)
-                total[-1] += len(at) - 1
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+                found, place = np.unique(hashes, return_inverse=True)
+                once = np.unique(rows * max(1, len(found)) + place)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.bincount(once % max(1, len(found)), minlength=len(found)))], ["word", "docs"])
 
-    parts = docs.select("text").mapInArrow(count, StructType([StructField("counts", BinaryType())]))
-    total = parts.rdd.map(lambda r: np.frombuffer(r[0], np.int64)).treeReduce(np.add)
-    return np.log1p(total[-1] / (1 + total[:-1])).astype(np.float32)
+    parts = docs.select("text").mapInArrow(count, "word long, docs long")
+    several = parts.groupBy("word").agg(F.sum("docs").alias("docs")).where("docs > 1").toArrow()
+    known, held = several["word"].to_numpy().view(np.uint64), several["docs"].to_numpy()
+    order = np.argsort(known)
+    return known[order], np.log1p(docs.count() / (1 + np.append(held[order], 1))).astype(np.float32)
 
 
-def shingles(data: np.ndarray, at: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingles(data: np.ndarray, at: np.ndarray, idf: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, hash and weight of each different shingle, in order of row; a text of fewer words is one shingle."""
     _, _, hashes, rows = words(data, at)
     counts = np.bincount(rows, minlength=len(at) - 1)
-    weight = idf[(hashes % COUNTED).astype(np.int64)]
+    known, weights = idf
+    place = np.searchsorted(known, hashes)
+    weight = np.where(np.append(known, np.uint64(0))[place] == hashes, weights[place], weights[-1])
     found, whole = runs(hashes, rows, SHINGLE)
     sums = np.concatenate([[0], np.cumsum(weight, dtype=np.float64)])
     parts = [(rows[: len(found)][whole], found[whole], (sums[SHINGLE:] - sums[:-SHINGLE])[: len(found)][whole] / SHINGLE)]

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from stocksight.llm import near_dedup as N
-from stocksight.llm.texts import slices
+from stocksight.llm.texts import slices, words
 
 
 def expected(rows, similar) -> dict[int, int]:
@@ -55,13 +55,13 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_draws_agree_as_often_as_texts_are_similar():
     rng = np.random.default_rng(3)
-    idf = rng.uniform(1, 9, N.COUNTED).astype(np.float32)
     texts = []
     for share in np.linspace(0, 0.2, 400):
         base = [f"w{k}" for k in rng.integers(0, 10**6, 200)]
         texts += [" ".join(base), " ".join(w if rng.random() > share else "other" for w in base)]
     (_, n, data, at), = slices(pa.array(texts), 1 << 30)
-    row, own, weight = N.shingles(data, at, idf)
+    known = np.unique(words(data, at)[2])
+    row, own, weight = N.shingles(data, at, (known, rng.uniform(1, 9, len(known) + 1).astype(np.float32)))
     signs = N.draws(row, own, weight, n)
     side = lambda k: (row[row % 2 == k] // 2, own[row % 2 == k], weight[row % 2 == k])
     exact = N.similarity(side(0), side(1), n // 2)
@@ -87,3 +87,11 @@ def test_copies_that_resemble_only_their_original_are_one_group(spark):
         rows.append((key, " ".join(text)))
     got = [r.group_id for r in N.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()]
     assert set(got) == {0}
+
+
+def test_weights_do_not_depend_on_the_number_of_different_words(spark):
+    texts = [" ".join(f"w{k}" for k in range(first, first + 1000)) for first in range(0, 200_000, 1000)]
+    idf = N.word_weights(spark.createDataFrame([(t,) for t in [*texts, texts[0]]], "text string").repartition(3))
+    (_, _, data, at), = slices(pa.array(texts), 1 << 30)
+    row, _, weight = N.shingles(data, at, idf)
+    assert np.allclose(weight, np.log1p(201 / np.where(row == 0, 3, 2)), rtol=1e-4)
