@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.llm import decontaminate, labelled, line_dedup, near_dedup, piece_tokens, quality, substring_dedup, token_counts, token_files, toxicity, vector_search
+from stocksight.llm import decontaminate, filter_audit, labelled, line_dedup, near_dedup, packing, piece_tokens, quality, substring_dedup, token_counts, token_files, toxicity, vector_search
 from stocksight.sources.storage import new_work_dir, table_path
 
 #: Id after each document in token files, and the end piece of the SentencePiece model.
@@ -108,3 +108,16 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 50-byte strings of earlier ones: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
     return substring_dedup.remove_repeated_bytes(read_documents(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def neighbour_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of 2048 tokens at most, documents beside their lexical neighbours: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset."""
+    pieces = packing.pack_documents(read_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json").decode(), FILE_END_ID)
+    return pieces.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", F.col("offset").cast("long"))
+
+
+def filters_in_every_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, for all orders of them, and how many good and toxic documents go."""
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "source", "text")
+    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_filters(docs, "source", labels=labels)
