@@ -29,23 +29,22 @@ from stocksight.schema import (
 HAS_HCC = "has_house_consumed_cost"
 
 
+def _typed(c: str) -> Column:
+    """A landed field as its type; measures still need `finite`."""
+    if c == "Date":
+        return strict_iso_date(F.col(c))
+    if c == "SKU":
+        return to_sku(F.col(c))
+    return parsed_number(F.col(c)) if c in MEASURE_COLUMNS else F.col(c)
+
+
 def typed_extract(raw: DataFrame) -> DataFrame:
     """One typed row per raw row: strict ISO date, decimal SKU, finite doubles, text unchanged.
 
     `has_house_consumed_cost` records whether the raw field was present at all,
     even when it does not parse; the winner order prefers complete payloads.
     """
-    cols = []
-    for c in LANDED_COLUMNS:
-        if c == "Date":
-            e = strict_iso_date(F.col(c))
-        elif c == "SKU":
-            e = to_sku(F.col(c))
-        elif c in MEASURE_COLUMNS:
-            e = parsed_number(F.col(c))
-        else:
-            e = F.col(c)
-        cols.append(e.alias(snake(c)))
+    cols = [_typed(c).alias(snake(c)) for c in LANDED_COLUMNS]
     assert set(TEXT_COLUMNS) <= set(LANDED_COLUMNS)
     # Two projections: each text is cast once, then the finite check reads the
     # cast value (Spark does not re-inline a non-trivial expression used twice).
@@ -57,6 +56,20 @@ def typed_extract(raw: DataFrame) -> DataFrame:
     return parsed.select(*[finite(c).alias(c) if c in TYPED_MEASURES else F.col(c) for c in parsed.columns])
 
 
+def lost_values(raw: DataFrame) -> DataFrame:
+    """Every text that typing turns into NULL, by landed column, with its rows and first and last ingestion.
+
+    One pass: a row yields its lost texts alone, so clean rows cost no shuffle.
+    """
+    columns = ["Date", "SKU", *MEASURE_COLUMNS]
+    typed = raw.select(*columns, "_ingested_at", *(_typed(c).alias(f"typed_{c}") for c in columns))
+    value = lambda c: finite(f"typed_{c}") if c in MEASURE_COLUMNS else F.col(f"typed_{c}")
+    lost = [F.when(F.col(c).isNotNull() & value(c).isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))) for c in columns]
+    each = typed.select("_ingested_at", F.explode(F.array_compact(F.array(*lost))).alias("lost")).select("lost.*", "_ingested_at")
+    return each.groupBy("column_name", "raw_value").agg(
+        F.count("*").alias("raw_rows"), F.min("_ingested_at").alias("first_ingested_at"), F.max("_ingested_at").alias("last_ingested_at"))
+
+
 def _winner_spec() -> list[tuple[str, bool, bool]]:
     """(column, descending, NULLs first) for each term of the winner order."""
     rest = [c for c in TYPED_COLUMNS if c not in BRONZE_KEY and c != "store_code"]

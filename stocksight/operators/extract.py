@@ -45,20 +45,21 @@ def parse_page(body: Column) -> Column:
     return F.when(whole, F.try_variant_get(parts, "$[0]", "variant"))
 
 
+def judged_pages(pages: DataFrame) -> DataFrame:
+    """Every recorded page with its parsed body, and `ok` when its status is 200 and its body is a JSON object."""
+    df = pages.withColumn("_v", parse_page(F.col("body")))
+    return df.withColumn("ok", F.coalesce(F.col("status") == 200, F.lit(False)) & is_object(F.col("_v")))
+
+
 def paged_scan(pages: DataFrame) -> DataFrame:
-    """Every page a request's cursor reaches, with its outcome.
+    """Every page that a request's cursor reaches, with its outcome.
 
-    A page is ok when its status is 200 and its body is a JSON object.  A
-    request's scan ends at its first failed page or at a page whose lastKey is
+    A request's scan ends at its first failed page or at a page whose lastKey is
     missing, NULL or ''; pages before a failure are kept.  The per-request stop
     is a window over request_id, whose pages are few.
     """
-    df = pages.withColumn("_v", parse_page(F.col("body")))
-    ok = F.coalesce(F.col("status") == 200, F.lit(False)) & is_object(F.col("_v"))
     last_key = _field_text(F.col("_v"), "lastKey")
-    df = df.withColumn("ok", ok).withColumn(
-        "_stop", ~F.col("ok") | last_key.isNull() | (last_key == "")
-    )
+    df = judged_pages(pages).withColumn("_stop", ~F.col("ok") | last_key.isNull() | (last_key == ""))
     w = Window.partitionBy("request_id")
     stop_no = F.min(F.when(F.col("_stop"), F.col("page_no"))).over(w)
     return (
@@ -221,26 +222,20 @@ def request_window(
     default_days_back: int = 5,
     zone: str | None = None,
 ) -> tuple[dt.date, dt.date]:
-    """The inclusive business-date window of a run, validated before anything is built.
+    """First and last business date of a run: the two that are given, or the latest `days_back` days.
 
-    Explicit bounds come as a pair.  Rolling windows are [today-n, today-1], or
-    [today-n+1, today] with today included; an override of 0 means the default.
-    `zone` names the time zone whose date is today, else the machine's is taken.
+    The latest day is yesterday, or today unless it is excluded; 0 days back means
+    the default.  `zone` names the time zone whose date is today, else the
+    machine's is taken.  A window without a day raises an error.
     """
-    if start is not None or end is not None:
-        if start is None or end is None:
-            raise ValueError("pass both start and end, or neither")
-    else:
-        n = days_back or default_days_back
-        if n < 1:
-            raise ValueError("days_back must be at least 1")
+    if start is None and end is None:
         today = today or dt.datetime.now(ZoneInfo(zone) if zone else None).date()
-        if exclude_today:
-            start, end = today - dt.timedelta(days=n), today - dt.timedelta(days=1)
-        else:
-            start, end = today - dt.timedelta(days=n - 1), today
-    if end < start:
-        raise ValueError("the window ends before it starts")
+        end = today - dt.timedelta(days=int(exclude_today))
+        start = end - dt.timedelta(days=(days_back or default_days_back) - 1)
+    elif start is None or end is None:
+        raise ValueError(f"a window has a first and a last day, got {start} and {end}")
+    if start > end:
+        raise ValueError(f"no day lies from {start} to {end}")
     return start, end
 
 
@@ -250,18 +245,38 @@ def request_grid(stores: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return stores.select("store_code", F.explode(dates).alias("request_date")).distinct()
 
 
+def objects_of(body: str) -> Column:
+    """How many JSON objects the `data` of a parsed page holds."""
+    data = F.try_variant_get(F.col(body), "$.data", "array<variant>")
+    return F.coalesce(F.size(F.filter(data, lambda x: is_object(x))), F.lit(0))
+
+
 def request_outcomes(scan: DataFrame) -> DataFrame:
-    """Per request: failed when any reached page failed; rows are the objects on its ok pages."""
-    n_objects = F.coalesce(
-        F.size(F.filter(F.try_variant_get(F.col("_v"), "$.data", "array<variant>"), lambda x: is_object(x))),
-        F.lit(0),
-    )
+    """Per request: failed when any of its pages failed; rows are the objects on all its ok pages, before and after a failure."""
+    n_objects = F.col("objects") if "objects" in scan.columns else objects_of("_v")
     return scan.groupBy("run_date", "day", "request_id").agg(
         F.sum(F.when(F.col("ok"), n_objects).otherwise(0)).cast("long").alias("rows"),
         (~F.bool_and("ok")).alias("failed"),
     )
 
 
+def latest_answers(pages: DataFrame, grid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The recorded pages that answer a grid of (store_code, request_date), and the outcome of each of its requests.
+
+    The answer to a request is the one recorded last for its store and day, in any
+    run; a request without an answer has failed.
+    """
+    pages = pages.withColumn("store_code", canon_code("branch"))
+    wanted = grid.select("store_code", F.col("request_date").alias("day"))
+    answers = pages.join(wanted, ["store_code", "day"], "left_semi").groupBy("store_code", "day").agg(
+        F.max(F.struct("run_date", "request_id")).alias("last")).select("store_code", "day", "last.request_id")
+    judged = judged_pages(pages.join(answers, ["store_code", "day", "request_id"], "left_semi"))
+    found = request_outcomes(judged).select("request_id", "rows", "failed")
+    outcomes = wanted.join(answers, ["store_code", "day"], "left").join(found, "request_id", "left").select(
+        "day", F.struct("store_code", "day").alias("request_id"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), F.coalesce("failed", F.lit(True)).alias("failed"))
+    return judged, outcomes
+
+
 def fetch_summary(outcomes: DataFrame) -> DataFrame:
     """Rows, attempts and failures per requested day, plus a total row with day NULL."""
     per_day = outcomes.groupBy("day").agg(

@@ -121,6 +121,19 @@ def rolling_adc(df: DataFrame, windows: tuple[int, int] = (7, 28)) -> DataFrame:
     )
 
 
+def attach_masters(df: DataFrame, masters: dict[str, DataFrame], dedupe_masters: bool = False,
+                   trim_keys: bool = False) -> DataFrame:
+    """The attributes of all six masters; the options are those of `resolve`."""
+    if dedupe_masters:
+        masters = {n: (m if n == "store_master_data" else dedupe_master(m)) for n, m in masters.items()}
+    df = join_region(df, masters["outlet_category"])
+    df = join_item_category(df, masters["item_category"])
+    df = join_item_volume(df, masters["chest_freezer_data"])
+    df = join_freezer_capacity(df, masters["freezer_capacity_data"])
+    df = join_store_master(df, masters["store_master_data"], trim_keys=trim_keys)
+    return join_indent_cycle(df, masters["indent_cycle_data"])
+
+
 def resolve(bronze: DataFrame, masters: dict[str, DataFrame], dedupe_masters: bool = False,
             trim_keys: bool = False) -> DataFrame:
     """Bronze rows with a store name, the six master attributes, then ADC 7 and 28.
@@ -129,15 +142,7 @@ def resolve(bronze: DataFrame, masters: dict[str, DataFrame], dedupe_masters: bo
     did; `dedupe_masters` keeps one row per key of every master first, so no
     row is multiplied.  `trim_keys` matches the store master on trimmed names.
     """
-    if dedupe_masters:
-        masters = {n: (m if n == "store_master_data" else dedupe_master(m)) for n, m in masters.items()}
-    df = bronze.filter(F.col("store_name").isNotNull())
-    df = join_region(df, masters["outlet_category"])
-    df = join_item_category(df, masters["item_category"])
-    df = join_item_volume(df, masters["chest_freezer_data"])
-    df = join_freezer_capacity(df, masters["freezer_capacity_data"])
-    df = join_store_master(df, masters["store_master_data"], trim_keys=trim_keys)
-    df = join_indent_cycle(df, masters["indent_cycle_data"])
+    df = attach_masters(bronze.filter(F.col("store_name").isNotNull()), masters, dedupe_masters, trim_keys)
     df = rolling_adc(df)
     assert all(c in df.columns for c in MASTER_ATTRIBUTES)
     return df.select(*RESOLVED_COLUMNS)

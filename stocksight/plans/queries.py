@@ -13,13 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksight.functions import clean_item_name as clean_name_expr
+from stocksight.functions import clean_item_name as clean_name_expr, strict_iso_date
 from stocksight.operators import bronze as B
 from stocksight.operators import checks as C
 from stocksight.operators import extract as X
 from stocksight.operators import gold as G
 from stocksight.operators import reports as R
 from stocksight.operators import silver as S
+from stocksight.operators import stock_flow as SF
 from stocksight.operators.conform import surrogate_keys as add_keys
 from stocksight.plans import layers as L
 from stocksight.plans import warehouse as W
@@ -230,6 +231,13 @@ def check_not_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
+def check_unique_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and product keys on several dimension rows, and the attributes in which those differ."""
+    conformed = L.conformed(spark, data_dir)
+    return C.check_unique_dimension("dim_store", G.dim_store(conformed, _run_ts()), "store_key", "store_name").unionByName(
+        C.check_unique_dimension("dim_product", G.dim_product(conformed, _run_ts()), "product_key", "name"))
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily modelling run into a fresh warehouse folder; returns the check report.
 
@@ -329,7 +337,7 @@ def conform_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_scan(spark, data_dir, run_date=None):
     pages = read_activity_pages(spark, data_dir)
     run_date = run_date or _run_date(pages)
-    return run_date, X.paged_scan(pages.filter(F.col("run_date") == F.lit(run_date)))
+    return run_date, X.judged_pages(pages.filter(F.col("run_date") == F.lit(run_date)))
 
 
 def fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,3 +456,35 @@ def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_cover_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     cover = L.conformed(spark, data_dir).select("date", "store_region", G.cover_days().alias("cover_days"))
     return R.approx_cover_percentiles(cover)
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a store that was reporting sent nothing; reads two columns of raw."""
+    reports = B.exclude_stores(read_stock_raw(spark, data_dir).select(F.col("Store_Name").alias("store_name"), strict_iso_date("Date").alias("date")))
+    return SF.reporting_gaps(reports, L.default_as_of(spark, data_dir))
+
+
+def month_end_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock value at the start and end of each month per store, cost of goods sold and wastage."""
+    return SF.month_end_stock_value(L.bronze_stores(spark, data_dir), L.default_as_of(spark, data_dir))
+
+
+def carryover_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose opening stock is not what they closed with when last reported."""
+    return SF.carryover_breaks(L.bronze_stores(spark, data_dir))
+
+
+def cover_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of cover per store and region, smoothed over seven reports, beside the critical limit."""
+    return SF.cover_trend(L.bronze_stores(spark, data_dir), read_master_tables(spark, data_dir)["outlet_category"])
+
+
+def reorder_in_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order list for buyers, in whole cases."""
+    masters = read_master_tables(spark, data_dir)
+    return SF.reorder_in_cases(L.bronze_stores(spark, data_dir), masters["outlet_category"], masters["item_category"])
+
+
+def lost_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw texts that typing turns into NULL, by column."""
+    return B.lost_values(read_stock_raw(spark, data_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocksight.schema import LANDED_COLUMNS, LINEAGE_COLUMNS
+from stocksight.sources.storage import read_parquet_or_none
 
 LOAD_DATE_PATTERN = r"business_date=(\d{4}-\d{2}-\d{2})"
 
@@ -70,10 +71,43 @@ def ingest_raw(spark: SparkSession, root: str, raw_path: str, ingested_at: dt.da
     rows.write.mode("append").partitionBy("_load_dt").parquet(raw_path)
 
 
-def raw_fields(raw: DataFrame) -> DataFrame:
-    """The 37 landed fields out of the payload (absent fields are NULL), with lineage."""
+def load_files(spark: SparkSession, files: list[str], root: str, table: str, load: str, ingested_at: dt.datetime | None = None) -> None:
+    """Append landed files to a raw table that bulk loads and streams share, each file once.
+
+    `root` is the landing folder that source paths are relative to.  The table has
+    a folder for each load and keeps a list of the files in it.  Files of
+    other loads are left out, and a load that is repeated under its name, after a
+    failure for example, replaces itself.  Whole records are kept, so fields
+    that are new in a file need no change of the table.
+    """
+    listed = spark.createDataFrame([(f,) for f in files], "path string").select(relative_source(F.col("path"), root).alias("_source_file"), "path")
+    known = read_parquet_or_none(spark, f"{table}/files", "_source_file string, load string")
+    if known is not None:
+        listed = listed.join(known.where(F.col("load") != load), "_source_file", "left_anti")
+    new = [r["path"] for r in listed.collect()]  # no more than were passed in
+    if not new:
+        return
+    now = F.lit(str(ingested_at)).cast("timestamp_ntz") if ingested_at else F.localtimestamp()
+    rows = payload_rows(spark.read.option("mergeSchema", "true").parquet(*new), root, now)
+    rows.write.mode("overwrite").parquet(f"{table}/rows/load={load}")
+    listed.select("_source_file").coalesce(1).write.mode("overwrite").parquet(f"{table}/files/load={load}")
+
+
+def load_folder(spark: SparkSession, root: str, table: str, load: str, ingested_at: dt.datetime | None = None) -> None:
+    """Load every Parquet file that lies under a landing folder now."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(root)
+    load_files(spark, [r["path"] for r in found.select("path").collect()], root, table, load, ingested_at)
+
+
+def read_raw_table(spark: SparkSession, table: str) -> DataFrame:
+    """payload and lineage of every row loaded."""
+    return spark.read.parquet(f"{table}/rows").select("payload", *LINEAGE_COLUMNS)
+
+
+def raw_fields(raw: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """The 37 landed fields, and more if named, out of the payload (absent fields are NULL), with lineage."""
     return raw.select(
-        *[F.try_variant_get("payload", f"$.{c}", "string").alias(c) for c in LANDED_COLUMNS],
+        *[F.try_variant_get("payload", f"$.{c}", "string").alias(c) for c in (*LANDED_COLUMNS, *more)],
         *LINEAGE_COLUMNS,
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stocksight.operators.bronze import HAS_HCC, exclude_stores, latest_version, typed_extract
-from stocksight.operators.extract import gate_columns, is_object, parse_page
+from stocksight.operators.extract import gate_columns, judged_pages, objects_of, request_outcomes
 from stocksight.operators.reports import store_day_totals
 from stocksight.plans.warehouse import (
     date_filter,
@@ -23,10 +23,14 @@ from stocksight.plans.warehouse import (
     upsert_by_rank,
 )
 from stocksight.schema import LANDED_COLUMNS, LANDED_SCHEMA, PAGES_SCHEMA, RAW_SCHEMA
-from stocksight.sources.raw import load_date, relative_source
+from stocksight.sources.raw import load_date, load_files, relative_source
 from stocksight.sources.storage import finish_swap, read_parquet_or_none, swap_partitions
 
 
+#: What Spark tells about a file; only the path is read here.
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+
 def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     reader = (
         spark.readStream.schema(schema)
@@ -75,6 +79,32 @@ def stream_ingest_raw(
     return _start(writer, available_now)
 
 
+def stream_raw_table(
+    spark: SparkSession,
+    landing_root: str,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int = 1000,
+) -> StreamingQuery:
+    """Load landed files into the shared raw table as they arrive.
+
+    The stream carries file names only and each batch reads its files with
+    whatever fields they have.  A batch that is repeated after a restart replaces
+    its own load, and files that a bulk load took are passed over.
+    """
+    src = (
+        spark.readStream.format("binaryFile").schema(BINARY_FILE)
+        .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        .option("maxFilesPerTrigger", max_files_per_trigger).load(landing_root).select("path")
+    )
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        load_files(batch.sparkSession, [r["path"] for r in batch.collect()], landing_root, table, f"stream-{batch_id}")
+
+    return _start(src.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint), available_now)
+
+
 def upsert_bronze_batch(spark: SparkSession, batch: DataFrame, bronze_path: str, staging_path: str) -> list:
     """Merge one batch of raw rows into a bronze store that keeps the completeness flag; return touched dates."""
     winners = latest_version(typed_extract(batch), keep_flag=True).persist()
@@ -215,35 +245,25 @@ def stream_fetch_gate(
 ) -> StreamingQuery:
     """Judge each extract run's fetch quality as pages stream in, in any order.
 
-    State keeps, per request, its pages' outcomes (a handful per request).
-    Update mode emits the requests a batch changed; their outcomes are upserted
-    into a request table partitioned by run date, and the gate of each touched
-    run is recomputed, so a late page for an earlier run updates that run.
+    Each batch adds the outcomes of its pages to a table partitioned by run date,
+    where a page that comes again replaces itself, and judges the runs it touches
+    anew.  The stream keeps no state, so it can run for years.
     """
-    requests_path = f"{gate_path}_requests"
+    pages_path = f"{gate_path}_pages"
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        s = changed.sparkSession
-        pages = F.col("pages")
-        stop_no = F.array_min(F.transform(F.filter(pages, lambda p: p["stop"]), lambda p: p["page_no"]))
-        reached = F.filter(pages, lambda p: stop_no.isNull() | (p["page_no"] <= stop_no))
-        outcomes = changed.select(
-            "run_date", "request_id",
-            F.aggregate(reached, F.lit(0).cast("long"),
-                        lambda acc, p: acc + F.when(p["ok"], p["objects"]).otherwise(0)).alias("rows"),
-            F.exists(reached, lambda p: ~p["ok"]).alias("failed"),
-        ).persist()
-        runs = [r[0] for r in outcomes.select("run_date").distinct().collect()]
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        fresh = judged_pages(batch).select("page_id", "run_date", "day", "request_id", "ok", objects_of("_v").alias("objects")).dropDuplicates(["page_id"]).persist()
+        runs = [r[0] for r in fresh.select("run_date").distinct().collect()]
         if runs:
-            finish_swap(s, requests_path, "run_date", f"{gate_path}_staging/req")
-            stored = _read_like(s, requests_path, outcomes.schema)
-            merged = outcomes
+            finish_swap(s, pages_path, "run_date", f"{gate_path}_staging/pages")
+            stored, merged = _read_like(s, pages_path, fresh.schema), fresh
             if stored is not None:
-                old = stored.filter(_values_filter("run_date", runs))
-                merged = old.join(outcomes, ["run_date", "request_id"], "left_anti").unionByName(outcomes)
-            swap_partitions(merged, requests_path, "run_date", f"{gate_path}_staging/req")
-            req = _read_like(s, requests_path, outcomes.schema).filter(_values_filter("run_date", runs))
-            tot = req.groupBy("run_date").agg(
+                kept = stored.filter(_values_filter("run_date", runs)).join(fresh.select("page_id"), "page_id", "left_anti")
+                merged = kept.unionByName(fresh)
+            swap_partitions(merged, pages_path, "run_date", f"{gate_path}_staging/pages")
+            outcomes = request_outcomes(_read_like(s, pages_path, fresh.schema).filter(_values_filter("run_date", runs)))
+            tot = outcomes.groupBy("run_date").agg(
                 F.count(F.lit(1)).alias("attempts"),
                 F.count_if("failed").alias("failures"),
                 F.sum("rows").cast("long").alias("rows"),
@@ -252,23 +272,8 @@ def stream_fetch_gate(
             gate = tot.select("run_date", "attempts", "failures", "rows",
                               *[v.alias(k) for k, v in g.items()])
             swap_partitions(gate, gate_path, "run_date", f"{gate_path}_staging/gate")
-        outcomes.unpersist()
+        fresh.unpersist()
 
     src = _file_stream(spark, pages_source, PAGES_SCHEMA, max_files_per_trigger)
-    src = src.withColumn("_v", parse_page(F.col("body")))
-    v = F.col("_v")
-    ok = F.coalesce(F.col("status") == 200, F.lit(False)) & is_object(v)
-    last_key = F.try_variant_get(v, "$.lastKey", "string")
-    objects = F.coalesce(
-        F.size(F.filter(F.try_variant_get(v, "$.data", "array<variant>"), lambda x: is_object(x))), F.lit(0)
-    )
-    page = F.struct(
-        F.col("page_no").alias("page_no"),
-        ok.alias("ok"),
-        (~ok | last_key.isNull() | (last_key == "")).alias("stop"),
-        F.when(ok, objects).otherwise(0).cast("long").alias("objects"),
-    )
-    per_request = src.groupBy("run_date", "request_id").agg(F.collect_list(page).alias("pages"))
-    writer = per_request.writeStream.outputMode("update").foreachBatch(upsert).option(
-        "checkpointLocation", checkpoint)
+    writer = src.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)

@@ -48,8 +48,8 @@ def pages_by_request(data_dir):
     return out
 
 
-def scan(pages):
-    """Pages a request's cursor reaches, with ok flags and parsed bodies."""
+def scan(pages, follow=True):
+    """Pages a request's cursor reaches, or else all of them, with ok flags and parsed bodies."""
     reached = []
     for p in pages:
         try:
@@ -58,7 +58,7 @@ def scan(pages):
             body = None
         ok = p[5] == 200 and isinstance(body, dict)
         reached.append((p, ok, body))
-        if not ok or not (body.get("lastKey") not in (None, "")):
+        if follow and (not ok or not (body.get("lastKey") not in (None, ""))):
             break
     return reached
 
@@ -118,7 +118,7 @@ def test_fetch_summary_matches_python(spark, folder):
     for pages in by_req.values():
         if pages[0][1] != run:
             continue
-        reached = scan(pages)
+        reached = scan(pages, follow=False)
         rows = sum(sum(isinstance(x, dict) for x in body["data"]) for p, ok, body in reached
                    if ok and isinstance(body.get("data"), list))
         failed = any(not ok for _, ok, _ in reached)
@@ -140,8 +140,8 @@ def _latest_run_requests(data_dir):
 
 def _gate(reqs) -> bool:
     attempts = len(reqs)
-    failures = sum(any(not ok for _, ok, _ in scan(p)) for p in reqs.values())
-    rows = sum(sum(isinstance(x, dict) for x in b["data"]) for p in reqs.values() for _, ok, b in scan(p)
+    failures = sum(any(not ok for _, ok, _ in scan(p, follow=False)) for p in reqs.values())
+    rows = sum(sum(isinstance(x, dict) for x in b["data"]) for p in reqs.values() for _, ok, b in scan(p, follow=False)
                if ok and isinstance(b.get("data"), list))
     if attempts == 0 or failures / attempts * 100 > 10 or (rows == 0 and failures > 0):
         return False
@@ -158,7 +158,7 @@ def test_extract_to_landing_and_dry_run_match_python(spark, folder):
     # Records of the latest run only, counted from that run's requests.
     expected = []
     for pages in reqs.values():
-        for p, ok, body in scan(pages):
+        for p, ok, body in scan(pages, follow=False):
             if ok and isinstance(body.get("data"), list):
                 expected += [1 for x in body["data"] if isinstance(x, dict)]
     passed = _gate(reqs)
