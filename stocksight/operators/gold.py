@@ -97,6 +97,11 @@ MART_CARRIED = [
     "state", "city", "sales", "sales_cost",
 ]
 
+MART_COLUMNS = MART_CARRIED + [
+    "upcoming_indent_cycle", "consumed_space", "total_freezer_space_f", "remaining_freezer_space",
+    "stock_left_in_days", "suggested_indent", "stock_health",
+]
+
 
 def inventory_summary(conformed: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY,
                       years: int = 2) -> DataFrame:

@@ -22,7 +22,7 @@ from stocksight.operators import extract as X
 from stocksight.operators.bronze import HAS_HCC, exclude_stores, latest_version, typed_extract
 from stocksight.operators.checks import ChecksFailed
 from stocksight.operators.conform import conformed_distinct
-from stocksight.operators.gold import dim_date, dim_product, dim_store, fact_item_balance, inventory_summary, latest_date, recent_years
+from stocksight.operators.gold import MART_COLUMNS, dim_date, dim_product, dim_store, fact_item_balance, inventory_summary, latest_date, recent_years
 from stocksight.operators.silver import attach_masters, rolling_adc
 from stocksight.plans.extract_job import extract_to_landing
 from stocksight.plans.warehouse import date_filter, declared_checks, read_bronze, touched_dates, upsert_by_rank, write_partitioned_by_date, write_table
@@ -53,8 +53,18 @@ def read_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def read_mart(spark: SparkSession, root: str) -> DataFrame:
     """The reporting mart in its own column order."""
-    conformed, mart = (spark.read.parquet(f"{root}/{t}") for t in ("conformed", "inventory_summary"))
-    return mart.select(*inventory_summary(conformed, dt.date(2000, 1, 1)).columns)
+    return spark.read.parquet(f"{root}/inventory_summary").select(*MART_COLUMNS)
+
+
+def read_since(spark: SparkSession, path: str, first: dt.date) -> DataFrame:
+    """A table's dates from `first` on; only their months are listed, however long the history is."""
+    end, months = max(dt.date.today(), first), []
+    year, month = first.year, first.month
+    while (year, month) <= (end.year + 1, 12):  # dates may lie ahead of the clock
+        months.append(f"{year}-{month:02d}-*")
+        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+    dates = spark.read.option("basePath", path).parquet(f"{path}/date={{{','.join(months)}}}")
+    return dates.where(F.col("date") >= F.lit(first))
 
 
 def daily_refresh(
@@ -134,20 +144,20 @@ def _update_layers(spark: SparkSession, root: str, changed: DataFrame, masters:
 
     path = f"{root}/conformed"
     finish_swap(spark, path, "date", f"{root}/staging/conformed")
-    stored = spark.read.parquet(path)
-    kept = stored.where(F.col("date") >= F.lit(first)).join(series, ["store_name", "product_key"], "left").where("since is null or date < since").select(stored.columns)
+    stored = read_since(spark, path, first)
+    kept = stored.join(series, ["store_name", "product_key"], "left").where("since is null or date < since").select(stored.columns)
     conformed = write_table(kept.unionByName(_conformed(later, masters)), f"{root}/staging/later")
     replaced = rewrite_changed_dates(conformed, path, f"{root}/staging/conformed", first)
 
     stored = spark.read.parquet(path)
-    as_of, later = latest_date(stored), stored.where(F.col("date") >= F.lit(first))
+    as_of, later = latest_date(stored), read_since(spark, path, first)
     rewrite_changed_dates(fact_item_balance(later).withColumn("date", _day()), f"{root}/fact_item_balance", f"{root}/staging/fact", first)
     rewrite_changed_dates(inventory_summary(later, as_of, policy), f"{root}/inventory_summary", f"{root}/staging/mart", first)
     _drop_old_dates(spark, f"{root}/inventory_summary", as_of)
     dims = _write_dimensions(stored, root)
     spark.createDataFrame([], CHANGED).write.mode("overwrite").parquet(f"{root}/staging/changed")
     if replaced:
-        now = stored.where(date_filter(replaced))
+        now = later.where(date_filter(replaced))
         report = write_table(declared_checks(now, fact_item_balance(now), dims), f"{root}/checks")
         failed = report.where("not passed").count()
         if failed:
@@ -167,7 +177,7 @@ def rewrite_changed_dates(rows: DataFrame, path: str, staging: str, first: dt.da
         own = F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)")
         return df.groupBy("date").agg(F.struct(F.count("*"), F.sum(own)).alias(name))
 
-    stored = spark.read.parquet(path).where(F.col("date") >= F.lit(first))
+    stored = read_since(spark, path, first)
     both = digest(rows, "new").join(digest(stored.select(rows.columns), "old"), "date", "left")
     dates = [r["date"] for r in both.where("not new <=> old").select("date").collect()]  # calendar days
     if dates:
