@@ -4,27 +4,33 @@ A shingle is five words in a row.  Its weight is how often the text has it, time
 the mean inverse document frequency of its words.  Consistent weighted sampling
 draws shingles so that two texts draw the same one with the probability of their
 weighted Jaccard similarity; three draws in a row make a band.  Texts that share a
-band are compared on their full shingles, and those of 0.8 or more are linked.
+band are compared on their full shingles, and those of 0.8 or more are linked.  Two
+texts that are alike by 0.8 share no band, or too few draws, once in about 10,000
+times; then only a third text can bring them together.
 
 Equal texts are taken once.  Texts that share a band are first compared with one
-of them each, so a group of any size costs about one comparison a text.  Then each
-text meets those of its bands that are still in other groups, first the ones that
-resemble most of the band, until all such pairs are linked or compared.
+of them each, so a group of any size costs about one comparison a text.  Where a
+band still holds several groups, its texts then meet in blocks, each pair in the
+first band that it shares.  A block compares texts until their groups are joined
+and gives back only the links that joined two groups, never its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from hashlib import blake2b
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
-from stocksight.llm.texts import BYTE_STEP, WORD_STEP, add_columns, mixed, runs, slices, stored, words
+from stocksight.llm.texts import BYTE_STEP, WORD_STEP, add_columns, mixed, runs, slices, words
 from stocksight.operators.components import connected_components
+from stocksight.sources.storage import new_work_dir
 
 SHINGLE, SIMILAR = 5, 0.8
 BANDS, DRAWS = 13, 3
@@ -32,15 +38,17 @@ BANDS, DRAWS = 13, 3
 LEAST_EQUAL = 0.5
 
 #: Texts of a band on either side of the pairs that one task looks at together.
-BLOCK = 2048
-#: Times as many texts that a text is compared with in the next round.
-WIDER = 8
+BLOCK = 1024
+#: Words in fewer than one of so many documents all weigh the same.
+COMMON = 10_000
 
 
 def word_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words in several documents, in order, and their inverse document frequencies; last, that of all other words.
+    """Hashes of words in order, and their inverse document frequencies; last, that of all rarer words.
 
-    Every process holds them: 12 bytes for each word that more than one document has.
+    Words count as rare in one document, or in fewer than one of COMMON.  So the
+    table holds at most COMMON times the words of an average document, 12 bytes
+    each, however large the corpus is.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,10 +59,12 @@ def word_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.bincount(once % max(1, len(found)), minlength=len(found)))], ["word", "docs"])
 
     parts = docs.select("text").mapInArrow(count, "word long, docs long")
-    several = parts.groupBy("word").agg(F.sum("docs").alias("docs")).where("docs > 1").toArrow()
+    every = docs.count()
+    rare = max(1, every // COMMON)
+    several = parts.groupBy("word").agg(F.sum("docs").alias("docs")).where(F.col("docs") > rare).toArrow()
     known, held = several["word"].to_numpy().view(np.uint64), several["docs"].to_numpy()
     order = np.argsort(known)
-    return known[order], np.log1p(docs.count() / (1 + np.append(held[order], 1))).astype(np.float32)
+    return known[order], np.log1p(every / (1 + np.append(held[order], rare))).astype(np.float32)
 
 
 def shingles(data: np.ndarray, at: np.ndarray, idf: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,7 +138,8 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     Texts whose words are the same are copies, whatever stands between the words.
     Texts without words, null ones too, are copies of nothing.  Rows with a null
-    key take part; null is the least key.
+    key take part; null is the least key.  Long texts are compared whole.  An empty
+    table has no groups.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     spark = docs.sparkSession
@@ -144,45 +155,22 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     def sign(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             for lo, hi, data, at in slices(batch.column("text")):
-                yield batch.slice(lo, hi - lo), [pa.array(list(draws(*shingles(data, at, idf.value), hi - lo).view(np.int64)), pa.list_(pa.int64()))]
+                drawn = draws(*shingles(data, at, idf.value), hi - lo)
+                bands = [runs(row, np.zeros(len(row)), DRAWS)[0][::DRAWS] + np.arange(BANDS, dtype=np.uint64) for row in drawn]
+                yield batch.slice(lo, hi - lo), [pa.array([b.view(np.int64) for b in bands], pa.list_(pa.int64())), pa.array([d.astype(np.uint8).tobytes() for d in drawn], pa.binary())]
 
     named = add_columns(docs, [StructField("node", BinaryType())], name)
     nodes = named.select("key", "node").checkpoint()
     # One text of each node; the least row is the same in every attempt of a task.
     chosen = named.where("node is not null").groupBy("node").agg(F.min("text").alias("text"))
-    signed = add_columns(chosen, [StructField("draws", ArrayType(LongType()))], sign)
-    bands = F.array(*(F.xxhash64(F.lit(b), *(F.col("draws")[b * DRAWS + k] for k in range(DRAWS))) for b in range(BANDS)))
-    signed = stored(signed.withColumn("bands", bands))
-    member = signed.select("node", F.explode("bands").alias("band"))
-    shared = member.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre != last")
-    met = member.join(shared, "band").select("node", "band", "centre", "last").checkpoint()
-    texts = stored(signed.join(met.select("node").distinct(), "node", "left_semi").select("node", "text", "draws"))
-
-    def compare(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            for lo, hi, data, at in slices(batch.column("text_a"), 1 << 20):
-                left = shingles(data, at, idf.value)
-                right = [shingles(d, a, idf.value) for _, _, d, a in slices(batch.column("text_b").slice(lo, hi - lo), 1 << 40)][0]
-                yield batch.slice(lo, hi - lo).select(["a", "b"]), [pa.array(similarity(left, right, hi - lo) >= SIMILAR)]
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) of nodes that are similar."""
-        side = lambda x: texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"), F.col("draws").alias(f"draws_{x}"))
-        equal = F.size(F.filter(F.arrays_zip("draws_a", "draws_b"), lambda z: z.draws_a == z.draws_b))
-        both = pairs.join(side("a"), "a").join(side("b"), "b").where(equal >= LEAST_EQUAL * BANDS * DRAWS)
-        result = StructType([*pairs.schema.fields, StructField("similar", BooleanType())])
-        run = lambda batches: (pa.RecordBatch.from_arrays([*own.columns, *more], ["a", "b", "similar"]) for own, more in compare(batches))
-        return both.select("a", "b", "text_a", "text_b").mapInArrow(run, result).where("similar").select("a", "b")
-
-    # Every text with the least of all that it shares a band with, then with more and more of those still apart.
-    first = met.groupBy(F.col("node").alias("a")).agg(F.min("centre").alias("b")).where("a != b")
-    links, most, left = linked(first).checkpoint(), 1, True
-    codes = texts.select("node", F.transform("draws", lambda x: x.bitwiseAND(127).cast("byte")).alias("code"))
-    while left:
-        pairs = _apart(met.select("node", "band"), codes, connected_components(links), most).checkpoint()
-        left = not pairs.where("more").isEmpty()
-        links = links.union(linked(pairs.select("a", "b").distinct())).checkpoint()
-        most *= WIDER
+    signed = add_columns(chosen, [StructField("bands", ArrayType(LongType())), StructField("code", BinaryType())], sign)
+    with stored_by(signed, "node") as texts:
+        member = texts.select("node", F.posexplode("bands").alias("number", "band"))
+        shared = member.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre != last")
+        met = member.join(shared, "band").select("node", "number", "band", "centre").checkpoint()
+        first = met.groupBy(F.col("node").alias("a")).agg(F.min("centre").alias("b")).where("a != b")
+        links = _similar(first, texts, idf).checkpoint()
+        links = links.union(_links_between_groups(met.drop("centre"), texts, connected_components(links), idf)).checkpoint()
     groups = connected_components(links)
     found = nodes.join(groups, "node", "left").withColumn("class", F.coalesce("component", "node"))
     sizes = found.where("class is not null").groupBy("class").agg(F.min(F.struct("key")).alias("least"), F.count("*").alias("copies"))
@@ -191,41 +179,118 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
         F.col("key").alias(key), F.when(alone, F.col("key")).otherwise(F.col("least.key")).alias("group_id"), F.coalesce("copies", F.lit(1).cast("long")).alias("copies"))
 
 
-def _apart(met: DataFrame, codes: DataFrame, groups: DataFrame, most: int) -> DataFrame:
-    """Pairs (a, b) in different groups that share a band and at least LEAST_EQUAL of their draws, and whether a has `more` of them.
+@contextmanager
+def stored_by(df: DataFrame, key: str) -> Iterator[DataFrame]:
+    """df as a table in the shared folder that joins on key need not shuffle again; its name goes afterwards, its files stay."""
+    spark, name = df.sparkSession, f"by_{key}_{uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", new_work_dir(spark, "texts")).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"drop table {name}")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
+    """The pairs (a, b) of nodes that are similar; only texts with enough draws in common are moved."""
+    side = lambda x, *columns: texts.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns))
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * DRAWS) for c in ("code_a", "code_b"))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(1) >= LEAST_EQUAL * BANDS * DRAWS))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, data, at in slices(batch.column("text_a"), 1 << 20):
+                left = shingles(data, at, idf.value)
+                right = [shingles(d, a, idf.value) for _, _, d, a in slices(batch.column("text_b").slice(lo, hi - lo), 1 << 40)][0]
+                yield batch.slice(lo, hi - lo).select(["a", "b"]).filter(pa.array(similarity(left, right, hi - lo) >= SIMILAR))
+
+    near = pairs.join(side("a", "code"), "a").join(side("b", "code"), "b").select("a", "b", "code_a", "code_b").mapInArrow(alike, "a binary, b binary")
+    return near.join(side("a", "text"), "a").join(side("b", "text"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
+
+
+def _links_between_groups(met: DataFrame, texts: DataFrame, groups: DataFrame, idf) -> DataFrame:
+    """Links (a, b) that join the groups of all similar texts which share a band.
 
-    Each text outside the largest group of a band gets up to `most` others there,
-    those first that share the most draws with the texts on the other side: copies
-    may resemble their original only, and it is the one that resembles them all.
+    In each band, the texts outside its largest group meet all others, in blocks.
+    First only their draws meet, to find which texts have one to be compared with.
     """
     placed = met.join(groups.withColumnRenamed("component", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
     sizes = placed.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups"))
     parts = lambda n: F.ceil(n / BLOCK).cast("int")
     sizes = sizes.where("groups > 1").select("band", F.col("main.group").alias("main"), parts(F.col("n") - F.col("main.n")).alias("rows"), parts(F.col("n")).alias("columns"))
-    member = placed.join(sizes, "band").join(codes, "node")
+    member = placed.join(sizes, "band").join(texts.select("node", "code"), "node").withColumn("outside", F.expr("group != main"))
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    fields = lambda outside: (F.lit(outside).alias("outside"), "node", "group", "code")
-    outside = member.where("group != main").select("band", own("rows").alias("row"), every("columns").alias("column"), *fields(True))
-    inside = member.select("band", every("rows").alias("row"), own("columns").alias("column"), *fields(False))
-
-    def meet(block: pa.Table) -> pa.Table:
-        block = block.combine_chunks()
-        outside = block["outside"].to_numpy()
-        code = block["code"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-        group = block["group"].combine_chunks().dictionary_encode().indices.to_numpy()
-        rows, columns = np.flatnonzero(outside), np.flatnonzero(~outside)
-        equal = np.zeros((len(rows), len(columns)), np.uint8)
-        for x, y in zip(code[rows].T.copy(), code[columns].T.copy()):
-            equal += x[:, None] == y
-        equal[equal < LEAST_EQUAL * BANDS * DRAWS] = 0
-        order = np.argsort(-equal.sum(0, dtype=np.int64), kind="stable")
-        columns = columns[order]
-        apart = (equal[:, order] > 0) & (group[rows][:, None] != group[columns])
-        more = apart.sum(1) > most
-        a, b = np.nonzero(apart & (np.cumsum(apart, axis=1, dtype=np.int32) <= most))
-        node = block["node"]
-        return pa.table({"a": node.take(pa.array(rows[a])), "b": node.take(pa.array(columns[b])), "more": pa.array(more[a])})
-
-    pairs = outside.union(inside).groupBy("band", "row", "column").applyInArrow(meet, "a binary, b binary, more boolean")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "more").distinct()
+    fields = lambda side: (F.lit(side).alias("side"), "number", "outside", "node", "group", "code")
+    rows = member.where("outside").select("band", own("rows").alias("row"), every("columns").alias("column"), *fields(0))
+    columns = member.select("band", every("rows").alias("row"), own("columns").alias("column"), *fields(1))
+    both = rows.union(columns)
+    tile = ["band", "row", "column"]
+
+    def wanted(block: pa.Table) -> pa.Table:
+        row, column, _ = _to_compare(block)
+        return block.take(pa.array(np.union1d(row, column)))
+
+    def join(block: pa.Table) -> pa.Table:
+        a, b = _joining(block.combine_chunks(), idf.value)
+        return pa.table({"a": block["node"].take(pa.array(a, pa.int64())), "b": block["node"].take(pa.array(b, pa.int64()))})
+
+    meeting = both.groupBy(*tile).applyInArrow(wanted, both.schema)
+    return meeting.join(texts.select("node", "text"), "node").groupBy(*tile).applyInArrow(join, "a binary, b binary")
+
+
+def _to_compare(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of a block in different groups that may be similar and share no earlier band, with their equal draws."""
+    side, outside = block["side"].to_numpy(), block["outside"].to_numpy()
+    code = np.frombuffer(b"".join(block["code"].to_pylist()), np.uint8).reshape(-1, BANDS * DRAWS)
+    group, node = (block[c].combine_chunks().dictionary_encode().indices.to_numpy() for c in ("group", "node"))
+    rows, columns = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+    equal, earlier = np.zeros((len(rows), len(columns)), np.uint8), np.zeros((len(rows), len(columns)), bool)
+    for k in range(BANDS):
+        alike = [x[:, None] == y for x, y in zip(code[rows, k * DRAWS : (k + 1) * DRAWS].T, code[columns, k * DRAWS : (k + 1) * DRAWS].T)]
+        equal += sum(x.view(np.uint8) for x in alike)
+        if k < block["number"][0].as_py():
+            earlier |= np.logical_and.reduce(alike)
+    # Two texts outside the largest group would meet twice, once on either side.
+    twice = outside[columns] & (node[rows][:, None] > node[columns])
+    a, b = np.nonzero((equal >= LEAST_EQUAL * BANDS * DRAWS) & ~earlier & ~twice & (group[rows][:, None] != group[columns]))
+    return rows[a], columns[b], equal[a, b]
+
+
+def _joining(block: pa.Table, idf: tuple[np.ndarray, np.ndarray]) -> tuple[list[int], list[int]]:
+    """Rows of a block that are similar and join two groups, compared from the most equal draws down until all are joined or compared."""
+    row, column, equal = _to_compare(block)
+    order = np.lexsort((column, -equal.astype(np.int64), row))
+    row, column = row[order], column[order]
+    found, at = [], 0
+    for lo, hi, data, ends in slices(block["text"].combine_chunks()):
+        part = shingles(data, ends, idf)
+        found.append((part[0] + lo, *part[1:]))
+    own, shingle, weight = (np.concatenate(x) for x in zip(*found))
+    shingle = np.unique(shingle, return_inverse=True)[1]
+    starts, total = np.searchsorted(own, np.arange(len(block) + 1)), np.bincount(own, weight, len(block))
+    root = block["group"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    mine = np.zeros(shingle.max(initial=0) + 1, np.float32)
+    links: tuple[list[int], list[int]] = ([], [])
+    while at < len(row):
+        x, end = row[at], int(np.searchsorted(row, row[at], "right"))
+        held = slice(starts[x], starts[x + 1])
+        mine[shingle[held]] = weight[held]
+        others, step = column[at:end], 8
+        while len(others := others[root[others] != root[x]]):
+            now, others, step = others[:step], others[step:], min(step * 4, 256)
+            sizes = starts[now + 1] - starts[now]
+            begin = np.cumsum(sizes) - sizes
+            place = np.arange(sizes.sum()) + np.repeat(starts[now] - begin, sizes)
+            common = np.add.reduceat(np.minimum(mine[shingle[place]], weight[place]), begin, dtype=np.float64)
+            for y in now[common >= SIMILAR * (total[x] + total[now] - common)]:
+                if root[y] != root[x]:
+                    root[root == root[y]] = root[x]
+                    links[0].append(x)
+                    links[1].append(y)
+        mine[shingle[held]] = 0
+        at = end
+    return links
