@@ -124,6 +124,17 @@ def similarity(left: tuple, right: tuple, n: int) -> np.ndarray:
     return common / np.maximum(np.bincount(row, weight, n) - common, 1e-30)
 
 
+def code(drawn: np.ndarray, bands: np.ndarray) -> bytes:
+    """What stands for a text in comparisons: a byte of each draw, then four of each band."""
+    return drawn.astype(np.uint8).tobytes() + bands.astype("<u4").tobytes()
+
+
+def decoded(codes: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the draws and the numbers of the bands, a row for each text."""
+    parts = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(-1, BANDS * (DRAWS + 4))
+    return parts[:, : BANDS * DRAWS], parts[:, BANDS * DRAWS :].copy().view("<u4")
+
+
 def text_keys(data: np.ndarray, at: np.ndarray) -> list[bytes | None]:
     """128 bits of each text's words in order, or None without words."""
     starts, ends, hashes, rows = words(data, at)
@@ -157,7 +168,7 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
             for lo, hi, data, at in slices(batch.column("text")):
                 drawn = draws(*shingles(data, at, idf.value), hi - lo)
                 bands = [runs(row, np.zeros(len(row)), DRAWS)[0][::DRAWS] + np.arange(BANDS, dtype=np.uint64) for row in drawn]
-                yield batch.slice(lo, hi - lo), [pa.array([b.view(np.int64) for b in bands], pa.list_(pa.int64())), pa.array([d.astype(np.uint8).tobytes() for d in drawn], pa.binary())]
+                yield batch.slice(lo, hi - lo), [pa.array([b.view(np.int64) for b in bands], pa.list_(pa.int64())), pa.array([code(d, b) for d, b in zip(drawn, bands)], pa.binary())]
 
     named = add_columns(docs, [StructField("node", BinaryType())], name)
     nodes = named.select("key", "node").checkpoint()
@@ -197,7 +208,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * DRAWS) for c in ("code_a", "code_b"))
+            a, b = (decoded(batch.column(c))[0] for c in ("code_a", "code_b"))
             yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(1) >= LEAST_EQUAL * BANDS * DRAWS))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,15 +256,15 @@ def _links_between_groups(met: DataFrame, texts: DataFrame, groups: DataFrame, i
 def _to_compare(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of a block in different groups that may be similar and share no earlier band, with their equal draws."""
     side, outside = block["side"].to_numpy(), block["outside"].to_numpy()
-    code = np.frombuffer(b"".join(block["code"].to_pylist()), np.uint8).reshape(-1, BANDS * DRAWS)
-    group, node = (block[c].combine_chunks().dictionary_encode().indices.to_numpy() for c in ("group", "node"))
+    drawn, bands = decoded(block["code"])
+    group = block["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+    node = np.frombuffer(b"".join(block["node"].to_pylist()), ">u8")[::2]  # in the same order in every block
     rows, columns = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
     equal, earlier = np.zeros((len(rows), len(columns)), np.uint8), np.zeros((len(rows), len(columns)), bool)
-    for k in range(BANDS):
-        alike = [x[:, None] == y for x, y in zip(code[rows, k * DRAWS : (k + 1) * DRAWS].T, code[columns, k * DRAWS : (k + 1) * DRAWS].T)]
-        equal += sum(x.view(np.uint8) for x in alike)
-        if k < block["number"][0].as_py():
-            earlier |= np.logical_and.reduce(alike)
+    for x, y in zip(drawn[rows].T.copy(), drawn[columns].T.copy()):
+        equal += x[:, None] == y
+    for k in range(block["number"][0].as_py()):
+        earlier |= bands[rows, k][:, None] == bands[columns, k]
     # Two texts outside the largest group would meet twice, once on either side.
     twice = outside[columns] & (node[rows][:, None] > node[columns])
     a, b = np.nonzero((equal >= LEAST_EQUAL * BANDS * DRAWS) & ~earlier & ~twice & (group[rows][:, None] != group[columns]))

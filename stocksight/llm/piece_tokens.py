@@ -19,6 +19,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 
 from stocksight.llm.texts import Memo, add_columns, cut
@@ -55,6 +56,7 @@ class PieceEncoder:
                 self.parts[p] = merged
             self.matches.add_word(p, p)
         self.matches.make_automaton()
+        self.widest = max(map(len, self.ids))
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.matches), None) for p in self.matches}
         self.apart = Memo(lambda pair: self.stay_apart(*pair), 150_000)
         self.split = re.compile(self.seams())
@@ -102,35 +104,35 @@ class PieceEncoder:
     def encode(self, word: str) -> tuple[int, ...]:
         """Ids of one part of a text."""
         out: list[int] = []
-        at = 0
+        at, failed = 0, bytearray(len(word) // 8 + 1)
         while at < len(word):
-            found, at = self.backtrack(word, at)
+            found, at = self.backtrack(word, at, failed)
             out += [self.ids[p] for p in found]
             if at < len(word):  # no piece holds this character
                 out += [self.bytes[b] for b in word[at].encode()] if self.bytes else [self.unknown]
                 at += 1
         return tuple(out)
 
-    def backtrack(self, word: str, at: int) -> tuple[list[str], int]:
-        """Pieces from a position up to the end or the first unknown character, and where that is."""
+    def backtrack(self, word: str, at: int, failed: bytearray) -> tuple[list[str], int]:
+        """Pieces from a position up to the end or the first unknown character, and where that is; failed has a bit for each position."""
         found: list[str] = []
-        longest, apart, shorter = self.matches.iter_long, self.apart, self.shorter
-        failed, ahead = 0, True
+        longest, apart, shorter, widest = self.matches.iter_long, self.apart, self.shorter, self.widest
+        ahead = True
         while True:
             if at == len(word):
                 return found, at
             if ahead:  # the next piece to try is the longest that matches here
-                end, piece = next(longest(word, at), (0, None))
-                if piece is None or end + 1 - len(piece) > at:
+                end, piece = next(longest(word[at : at + widest]), (0, None))
+                if piece is None or end + 1 > len(piece):
                     return found, at
-            while piece is not None and (failed >> (at + len(piece)) & 1 or found and not apart[found[-1], piece]):
+            while piece is not None and (failed[at + len(piece) >> 3] >> (at + len(piece) & 7) & 1 or found and not apart[found[-1], piece]):
                 piece = shorter[piece]
             ahead = piece is not None
             if ahead:
                 found.append(piece)
                 at += len(piece)
             else:
-                failed |= 1 << at
+                failed[at >> 3] |= 1 << (at & 7)
                 piece = found.pop()
                 at -= len(piece)
                 piece = shorter[piece]
@@ -144,11 +146,13 @@ def _loaded(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", end_id: int | None = None) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", end_id: int | None = None, decoded: str | None = None) -> DataFrame:
     """Adds `ids array<int>`, each text's piece ids, with end_id after them if given.
 
-    Null and empty texts have no ids but the end id.  Rows are independent, so
-    repeated rows have equal ids, and an empty table gives an empty table.
+    With `decoded`, a column of that name gets the text that the ids decode to, in
+    the same pass.  Null and empty texts have no ids but the end id.  Rows are
+    independent, so repeated rows have equal ids, and an empty table gives an
+    empty table.  The time taken grows with a text's length, with spaces or without.
     """
     def work(batches: Iterator[pa.RecordBatch]):
         encoder = _loaded(model)
@@ -156,9 +160,14 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", end_id: int
         last = b"" if end_id is None else array("i", [end_id]).tobytes()
         for batch in cut(batches, text):
             ids = [np.frombuffer(b"".join(map(known.__getitem__, encoder.parts_of(t or ""))) + last, np.int32) for t in batch.column(text).to_pylist()]
-            yield batch, [pa.array(ids, pa.list_(pa.int32()))]
-
-    return add_columns(docs, [StructField("ids", ArrayType(IntegerType()))], work)
+            back = [pa.array([_decoder(model).decode(x.tolist()) for x in ids], pa.string())] if decoded else []
+            yield batch, [pa.array(ids, pa.list_(pa.int32())), *back]
+
+    fields = [StructField("ids", ArrayType(IntegerType())), *([StructField(decoded, StringType())] if decoded else [])]
+    if decoded == text:  # the result takes the place of the text that it is made from
+        kept = [c for c in docs.columns if c not in (text, "ids")]
+        return encode_pieces(docs.select(*(F.col(f"`{c}`") for c in kept), F.col(text).alias("_text")), model, "_text", end_id, decoded).drop("_text")
+    return add_columns(docs, fields, work)
 
 
 def decode_pieces(tokens: DataFrame, model: bytes, ids: str = "ids", to: str = "decoded") -> DataFrame:

@@ -43,8 +43,7 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes every document with an end id and decodes it again: doc_id, n_tokens, ids_sha256, decoded_sha256."""
     model = tokenizer_file("piece_bpe_32k.model")
-    ids = piece_tokens.encode_pieces(read_documents(spark, data_dir), model, end_id=PIECE_END_ID)
-    return piece_tokens.decode_pieces(ids, model).select(
+    return piece_tokens.encode_pieces(read_documents(spark, data_dir), model, end_id=PIECE_END_ID, decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -6,6 +6,7 @@ alone and adds its own; a column of the input that has a result's name gives way
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,8 +33,16 @@ NOT_BLANK = np.arange(256, dtype=np.uint8)
 NOT_BLANK[[0x09, 0x0A, 0x0D, 0x20]] = 0
 
 
+_C = ctypes.CDLL(None)
+
+
 class Memo(dict):
-    """Results by key for words that come again; it starts anew when full, so its memory is bounded."""
+    """Results by key for words that come again.
+
+    It starts anew when full and does not keep text keys of over `LONG` characters, so its memory is bounded.
+    """
+
+    LONG = 64
 
     def __init__(self, compute: Callable, most: int = 400_000):
         super().__init__()
@@ -42,10 +51,19 @@ class Memo(dict):
     def __missing__(self, key):
         if len(self) >= self.most:
             self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if type(key) is not str or len(key) <= self.LONG:
+            self[key] = value
         return value
 
 
+def give_back() -> None:
+    """Return freed memory to the system at the end of a task, for Spark keeps idle Python workers."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_C, "malloc_trim"):
+        _C.malloc_trim(0)
+
+
 def add_columns(df: DataFrame, fields: list[StructField], work: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, list]]]) -> DataFrame:
     """df with the columns of fields, which work yields as arrays beside each batch that it was given."""
     names = [f.name for f in fields]
@@ -54,6 +72,8 @@ def add_columns(df: DataFrame, fields: list[StructField], work: Callable[[Iterat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, arrays in work(batches):
             yield pa.RecordBatch.from_arrays([*batch.columns, *arrays], [*batch.schema.names, *names])
+            del batch, arrays
+        give_back()
 
     return kept.mapInArrow(run, StructType([*kept.schema.fields, *fields]))
 

@@ -29,3 +29,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert set(texts) == {k for k, v in toxic.items() if not v} | {1001, 1002, 1010, 1030, 1031}
     assert texts[1] == dict(rows)[1] and passage in texts[1001] and passage not in texts[1002]
     assert all(r.ids[-1] == 2 for r in got)
+
+
+def test_columns_named_like_results_stay(spark, tmp_path):
+    """Made up: a table that has columns of the names that the stages give to their results."""
+    names = ["toxicity", "n_lines", "n_removed", "n_words", "hit_words", "hit_items", "score"]
+    docs = spark.createDataFrame([(k, "some plain words here", 21, *(f"own {n}" for n in names)) for k in (1, 2)], "doc_id long, text string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, "an item")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for rows in (docs, docs.where("false")):
+        for _, stage in corpus_pipeline.STAGES[:2] + corpus_pipeline.STAGES[3:4]:
+            kept = stage(spark, rows, str(tmp_path))
+            assert kept.columns == docs.columns and sorted(kept.collect()) == sorted(rows.collect())

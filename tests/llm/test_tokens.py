@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from pathlib import Path
 
@@ -44,6 +45,17 @@ def test_pieces_equal_the_library_and_decode_back(spark, texts):
         assert got[k].decoded == library.decode([*library.encode(text or ""), 2])
 
 
+def test_long_texts_without_spaces_take_seconds(spark):
+    library = sentencepiece.SentencePieceProcessor(model_proto=PIECES)
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("etaoinshrdlu", k=1_000_000)), "\U0001f9ff" * 100_000, "x" * 100_000]
+    table = spark.createDataFrame([(k, t, "own") for k, t in enumerate(texts)], "doc_id long, text string, decoded string")
+    begun = time.monotonic()
+    got = piece_tokens.encode_pieces(table, PIECES, decoded="text").orderBy("doc_id").collect()
+    assert time.monotonic() - begun < 90
+    assert [r.ids for r in got] == [library.encode(t) for t in texts] and [r.text for r in got] == texts and got[0].decoded == "own"
+
+
 def test_unigram_counts_equal_the_library(spark, texts):
     vocabulary = token_counts.scored_pieces(PIECES)
     library = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary], 0, False))
