@@ -70,36 +70,26 @@ def lost_values(raw: DataFrame) -> DataFrame:
         F.count("*").alias("raw_rows"), F.min("_ingested_at").alias("first_ingested_at"), F.max("_ingested_at").alias("last_ingested_at"))
 
 
-def _winner_spec() -> list[tuple[str, bool, bool]]:
-    """(column, descending, NULLs first) for each term of the winner order."""
-    rest = [c for c in TYPED_COLUMNS if c not in BRONZE_KEY and c != "store_code"]
-    return (
-        [("_load_dt", True, True), ("_ingested_at", True, True), (HAS_HCC, True, False),
-         ("store_code", False, True)]
-        + [(c, False, True) for c in rest]
-        + [("_source_file", False, True)]
-    )
+# The order in which versions of a key are preferred: newest load first, newest
+# ingestion, the complete payload, then every other typed column and the source
+# file, which make the order total.
+NEWEST_FIRST = ["_load_dt", "_ingested_at"]
+WINNER_COLUMNS = [*NEWEST_FIRST, HAS_HCC, "store_code", *(c for c in TYPED_COLUMNS if c not in BRONZE_KEY and c != "store_code"), "_source_file"]
+
 
+def winner_order() -> list[Column]:
+    """The preferred version comes first; NULLs come before values."""
+    return [F.col(c).desc_nulls_first() if c in (*NEWEST_FIRST, HAS_HCC) else F.col(c).asc_nulls_first() for c in WINNER_COLUMNS]
 
-def _order(spec, reverse: bool = False) -> list[Column]:
-    out = []
-    for col, desc, nulls_first in spec:
-        if reverse:
-            desc, nulls_first = not desc, not nulls_first
-        c = F.col(col)
-        if desc:
-            out.append(c.desc_nulls_first() if nulls_first else c.desc_nulls_last())
-        else:
-            out.append(c.asc_nulls_first() if nulls_first else c.asc_nulls_last())
-    return out
 
+def winner_rank(columns: list[str]) -> Column:
+    """Columns, in the order of WINNER_COLUMNS, as one value that is least for the preferred version, for use in aggregates."""
+    def term(c: str) -> Column:
+        if c in NEWEST_FIRST:  # the time from it to a fixed day is shorter the newer it is
+            return F.lit("1970-01-01").cast("date" if c == "_load_dt" else "timestamp_ntz") - F.col(c)
+        return ~F.col(c) if c == HAS_HCC else F.col(c)
 
-def winner_order(reverse: bool = False) -> list[Column]:
-    """Newest load first (NULL load date first), then newest ingestion, then the
-    complete payload, then store code, then every other typed column so that
-    the order is total; the source file breaks the last tie.  `reverse` gives
-    the exact opposite order (the version ranking last comes first)."""
-    return _order(_winner_spec(), reverse)
+    return F.struct(*(term(c).alias(c) for c in columns))
 
 
 def latest_version(typed: DataFrame, keep_flag: bool = False) -> DataFrame:
@@ -131,6 +121,14 @@ def null_safe_key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> C
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def without_withdrawn(typed: DataFrame, withdrawn: DataFrame | None) -> DataFrame:
+    """Typed rows but for those ingested no later than their key was withdrawn."""
+    if withdrawn is None:
+        return typed
+    last = withdrawn.groupBy(*BRONZE_KEY).agg(F.max("withdrawn_at").alias("withdrawn_at"))
+    return typed.join(last, null_safe_key_match(typed, last, BRONZE_KEY) & (typed["_ingested_at"] <= last["withdrawn_at"]), "left_anti")
+
+
 def merge_upsert(target: DataFrame | None, batch: DataFrame, keys: list[str] = BRONZE_KEY) -> DataFrame:
     """Batch rows, plus target rows whose key (NULL-safe) is not in the batch.
 

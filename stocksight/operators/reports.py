@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksight.functions import clean_item_name, safe_divide
-from stocksight.operators.bronze import winner_order
+from stocksight.operators.bronze import HAS_HCC, WINNER_COLUMNS, winner_rank
 from stocksight.operators.components import connected_components
 from stocksight.operators.silver import dedupe_store_master, join_region
 from stocksight.schema import BRONZE_KEY, MASTER_SCHEMAS, TYPED_COLUMNS
@@ -26,34 +26,25 @@ def restatement_audit(typed: DataFrame) -> DataFrame:
 
     versions counts distinct typed rows (lineage ignored, NULLs equal); the
     surviving version is the bronze winner and the first is the one ranking
-    last in the same order.  Every part reduces map-side before its shuffle
-    (top-1 group limits, partial aggregates, a distinct), so a key with very
-    many versions never lands whole in one task; the parts, one row per key
-    each, are then joined on the key.
+    last in the same order.  Raw is read once: loads are summed up per version,
+    then versions per key, both before their shuffle, so a key with very many
+    loads or versions never lands whole in one task.
     """
-    def top_sales(reverse: bool, name: str) -> DataFrame:
-        w = Window.partitionBy(*BRONZE_KEY).orderBy(*winner_order(reverse))
-        return (typed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-                .select(*BRONZE_KEY, F.col("sales").alias(name)))
-
-    # Per distinct version, then per key: versions, loads and ingestion range in one
-    # two-level aggregation (both levels combine map-side).
     rest = [c for c in TYPED_COLUMNS if c not in BRONZE_KEY]
+    load = winner_rank(["_load_dt", "_ingested_at", HAS_HCC])
     per_version = typed.groupBy(*BRONZE_KEY, *rest).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_ingested_at").alias("_lo"), F.max("_ingested_at").alias("_hi"))
-    versions = (
+        F.count("*").alias("_n"), F.min("_ingested_at").alias("_lo"), F.max("_ingested_at").alias("_hi"),
+        F.min(load).alias("_best"), F.max(load).alias("_worst"))
+    values = winner_rank([c for c in WINNER_COLUMNS if c in rest])
+    return (
         per_version.groupBy(*BRONZE_KEY)
-        .agg(F.count(F.lit(1)).alias("versions"), F.sum("_n").alias("loads"),
-             F.min("_lo").alias("first_ingested_at"), F.max("_hi").alias("last_ingested_at"))
-        .filter("versions > 1")
+        .agg(F.count("*").alias("versions"), F.sum("_n").alias("loads"),
+             F.min("_lo").alias("first_ingested_at"), F.max("_hi").alias("last_ingested_at"),
+             F.max(F.struct("_worst", values.alias("_v")))["_v"]["sales"].alias("first_sales"),
+             F.min(F.struct("_best", values.alias("_v")))["_v"]["sales"].alias("latest_sales"))
+        .where("versions > 1")
+        .withColumn("sales_change", F.col("latest_sales") - F.col("first_sales"))
     )
-    out = versions
-    for part in (top_sales(True, "first_sales"), top_sales(False, "latest_sales")):
-        part = part.select(*[F.col(k).alias(f"_r_{k}") for k in BRONZE_KEY],
-                           *[c for c in part.columns if c not in BRONZE_KEY])
-        cond = [out[k].eqNullSafe(part[f"_r_{k}"]) for k in BRONZE_KEY]
-        out = out.join(part, cond, "inner").drop(*[f"_r_{k}" for k in BRONZE_KEY])
-    return out.withColumn("sales_change", F.col("latest_sales") - F.col("first_sales"))
 
 
 def late_arrivals(typed: DataFrame, lookback_days: int = 8) -> DataFrame:
@@ -118,25 +109,14 @@ def stockout_runs(bronze_stores: DataFrame) -> DataFrame:
 def dead_stock(resolved: DataFrame) -> DataFrame:
     """Items held (closing > 0) but unsold over the last 28 reported rows (ADC 28 = 0), at their latest report.
 
-    The latest date per (store, name, sku) is a partial aggregate; rows of that
-    date are found with a NULL-safe join, so no group is gathered in one task.
+    Of the rows of the latest date a dead one counts; one aggregate finds it, so
+    no group is gathered in one task.
     """
-    keys = ["store_name", "name", "sku"]
-    df = resolved.filter(F.col("date").isNotNull())
-    latest = df.groupBy(*[F.col(k).alias(f"_r_{k}") for k in keys]).agg(F.max("date").alias("_latest"))
-    cond = [df[k].eqNullSafe(latest[f"_r_{k}"]) for k in keys] + [df["date"] == latest["_latest"]]
-    last = df.join(latest, cond, "inner").select(*df.columns)
+    dead = F.coalesce((F.col("adc_28_days") == 0) & (F.col("closing_balance") > 0), F.lit(False))
+    last = F.max(F.struct("date", dead.alias("dead"), "closing_balance", "closing_cost")).alias("last")
     return (
-        last.groupBy(*keys)
-        .agg(
-            F.max(F.coalesce((F.col("adc_28_days") == 0) & (F.col("closing_balance") > 0), F.lit(False)))
-            .alias("_dead"),
-            F.first("date").alias("date"),
-            F.first("closing_balance").alias("closing_balance"),
-            F.first("closing_cost").alias("closing_cost"),
-        )
-        .filter("_dead")
-        .drop("_dead")
+        resolved.where("date is not null").groupBy("store_name", "name", "sku").agg(last).where("last.dead")
+        .select("store_name", "name", "sku", "last.date", "last.closing_balance", "last.closing_cost")
     )
 
 

@@ -17,6 +17,7 @@ from stocksight.functions import clean_item_name as clean_name_expr, strict_iso_
 from stocksight.operators import bronze as B
 from stocksight.operators import checks as C
 from stocksight.operators import extract as X
+from stocksight.operators import forecast as FC
 from stocksight.operators import gold as G
 from stocksight.operators import reports as R
 from stocksight.operators import silver as S
@@ -488,3 +489,23 @@ def reorder_in_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw texts that typing turns into NULL, by column."""
     return B.lost_values(read_stock_raw(spark, data_dir))
+
+
+def calendar_adc_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How averages, orders and stock health change if days without a report count as days without sales."""
+    return SF.calendar_adc_impact(L.bronze_stores(spark, data_dir), read_master_tables(spark, data_dir)["outlet_category"])
+
+
+def transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stores with surplus stock should send to others of their region before more is ordered."""
+    return SF.transfer_plan(L.bronze_stores(spark, data_dir), read_master_tables(spark, data_dir)["outlet_category"])
+
+
+def forecast_sales(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2025, 3, 1)) -> DataFrame:
+    """Expected daily sales of each item and store in the 28 days from `cutoff`; their error is written beside them."""
+    root = new_work_dir(spark, "forecast")
+    sold = L.bronze_stores(spark, data_dir).where("date is not null").select(*KEY_COLS, "sales")
+    sold = W.write_table(sold, f"{root}/sold")
+    forecasts = W.write_table(FC.forecast_sales(sold, cutoff), f"{root}/forecast")
+    W.write_table(FC.forecast_error(sold, forecasts, cutoff), f"{root}/error")
+    return forecasts

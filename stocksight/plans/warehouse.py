@@ -17,6 +17,7 @@ from stocksight.operators.bronze import (
     lookback_filter,
     merge_upsert,
     typed_extract,
+    without_withdrawn,
 )
 from stocksight.operators.checks import ChecksFailed, check_not_null, check_unique
 from stocksight.operators.conform import conformed_distinct
@@ -90,9 +91,13 @@ def build_bronze_incremental(
     staging_path: str,
     lookback_days: int = 8,
     full_refresh: bool = False,
+    withdrawn: DataFrame | None = None,
 ) -> DataFrame:
     """Upsert raw rows loaded within the lookback into bronze; nothing is deleted.
 
+    `withdrawn` lists keys with the time (`withdrawn_at`) at which the source no
+    longer had them; records ingested up to then are passed over.
+
     `full_refresh` rebuilds bronze from all raw rows instead, which also picks
     up restatements older than the lookback.
 
@@ -105,11 +110,12 @@ def build_bronze_incremental(
     finish_swap(spark, bronze_path, "date", staging_path)
     target = read_bronze(spark, bronze_path)
     if full_refresh or is_empty(target):
-        return build_bronze_full(spark, raw, bronze_path)
+        write_partitioned_by_date(latest_version(without_withdrawn(typed_extract(raw), withdrawn)), bronze_path)
+        return read_bronze(spark, bronze_path)
     newest = latest_date(target, "_load_dt")
     if newest is None:
         return target  # no stored load date: nothing falls inside the lookback
-    batch = latest_version(typed_extract(lookback_filter(raw, newest, lookback_days)))
+    batch = latest_version(without_withdrawn(typed_extract(lookback_filter(raw, newest, lookback_days)), withdrawn))
     return merge_batch(spark, bronze_path, batch, staging_path)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -72,14 +73,17 @@ def finish_swap(spark: SparkSession, path: str, column: str, staging: str) -> No
         _write_staged(spark, path, column, staging)
 
 
-def swap_partitions(rows: DataFrame, path: str, column: str, staging: str) -> None:
+def swap_partitions(rows: DataFrame, path: str, column: str, staging: str, check: Callable[[DataFrame], None] | None = None) -> None:
     """Replace the partitions of `column` that `rows` has, from a staged copy that the next swap overwrites.
 
     The target is never read and overwritten by the same plan, and `finish_swap`
-    completes the swap if it is interrupted.
+    completes the swap if it is interrupted.  `check` is given the staged copy and
+    keeps the target as it is by raising an error.
     """
     spark = rows.sparkSession
     rows.write.mode("overwrite").parquet(f"{staging}/rows")
+    if check is not None:
+        check(spark.read.schema(rows.schema).parquet(f"{staging}/rows"))
     _mark(spark, staging, pending=True)
     _write_staged(spark, path, column, staging)
 

@@ -12,6 +12,7 @@ from stocksight.operators import gold as G
 from stocksight.operators import stock_flow as SF
 from stocksight.operators.bronze import lost_values
 from stocksight.operators.checks import ChecksFailed, check_unique_dimension, require_none
+from stocksight.operators.forecast import forecast_error, forecast_sales
 from stocksight.schema import MASTER_SCHEMAS, PAGES_SCHEMA, RAW_SCHEMA
 from stocksight.sources.storage import new_work_dir
 from stocksight.sources.tables import read_masters
@@ -114,3 +115,37 @@ def test_good_pages_count_after_a_failed_one(spark):
     rows = [(k, 1, day("2025-03-10"), "S1", day("2025-03-09"), k, None, status, body, dt.datetime(2025, 3, 10)) for k, status in enumerate([200, 500, 200])]
     outcomes = X.request_outcomes(X.judged_pages(spark.createDataFrame(rows, PAGES_SCHEMA)))
     assert {tuple(r) for r in X.fetch_summary(outcomes).select("day", "rows", "attempts", "failures").collect()} == {(day("2025-03-09"), 4, 1, 1), (None, 4, 1, 1)}
+
+
+def test_days_without_a_report_sold_nothing(spark):
+    rows = [(day("2025-03-01"), "A", "x", 1, 30.0, 14.0), (day("2025-03-09"), "A", "x", 1, 30.0, 7.0), (day("2025-03-10"), "A", "x", 1, 30.0, None), (day("2025-03-01"), "A", "y", 2, 0.0, None)]
+    regions = spark.createDataFrame([("A", "Metro Region"), ("A", "Remote Region"), ("A", None)], MASTER_SCHEMAS["outlet_category"])
+    got = SF.calendar_adc_impact(bronze(spark, rows, "date", "store_name", "name", "sku", "closing_balance", "sales"), regions).orderBy("name", "date").collect()
+    assert [(r.adc_7_days, r.calendar_adc_7_days, r.calendar_adc_28_days) for r in got] == [(14, 14, 14), (10.5, 1, 21 / 9), (10.5, 7 / 6, 21 / 9), (None, None, None)]
+    assert [(r.stock_health, r.calendar_stock_health, r.suggested_indent, r.calendar_suggested_indent) for r in got[1:3]] == [
+        ("Critical", "Excess", 232.5, 0), ("Critical", "Excess", 232.5, 0)]
+
+
+def test_the_most_urgent_needs_take_the_largest_spares(spark):
+    # One unit a day and a target of 25 days: A spares 30 and B 10; C lacks 25 and D 8 of another pace.
+    rows = [("A", 55.0, 1.0), ("B", 35.0, 1.0), ("C", 0.0, 1.0), ("D", 4.5, 0.5), ("idle", 0.0, 0.0), ("elsewhere", 900.0, 1.0), ("unknown", None, 1.0)]
+    table = bronze(spark, [(day("2025-03-02"), s, f"x of {s}", 1, c, v) for s, c, v in rows] + [(day("2025-03-01"), "C", "x of C", 1, 999.0, 1.0)],
+                   "date", "store_name", "name", "sku", "closing_balance", "sales")
+    regions = spark.createDataFrame([(s, "Remote Region" if s == "elsewhere" else "Metro Region") for s, *_ in rows] * 2, MASTER_SCHEMAS["outlet_category"])
+    got = SF.transfer_plan(table, regions).collect()
+    assert sorted((r.from_store, r.to_store, r.quantity, r.name) for r in got) == [
+        ("A", "C", 25.0, "x of C"), ("A", "D", 5.0, "x of D"), ("B", "D", 3.0, "x of D")]
+
+
+def test_forecasts_know_nothing_of_later_sales(spark):
+    # One day in thirty sells far more than usual, the last before the cutoff among them.
+    start, cutoff = day("2024-12-01"), day("2025-03-01")
+    rows = [(start + dt.timedelta(days=k), "A", name, 1, float((k * 7) % 5) if k % 30 != 29 else 500.0) for k in range(110) for name in ("x", None)]
+    rows += [(day("2025-02-28"), "B", "once", 2, 3.0), (day("2025-02-28"), "B", "unknown", 3, None), (cutoff, "B", "new", 4, 1.0)]
+    table = bronze(spark, rows, "date", "store_name", "name", "sku", "sales")
+    got = forecast_sales(table, cutoff).orderBy("store_name", "name", "date").collect()
+    assert got == forecast_sales(table.where("date < '2025-03-01'"), cutoff).orderBy("store_name", "name", "date").collect()
+    assert {(r.store_name, r.name, r.forecast) for r in got} == {("A", "x", 2.0), ("A", None, 2.0), ("B", "once", 3.0)}
+    assert len(got) == 3 * 28 and (got[0].date, got[27].date) == (cutoff, day("2025-03-28"))
+    error = forecast_error(table, forecast_sales(table, cutoff), cutoff).first()
+    assert error["rows"] == 40 and error["forecast_error"] < error["recent_average_error"]
