@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocksight.functions.parse import finite, parsed_number, strict_iso_date, to_sku
@@ -38,12 +38,22 @@ def _typed(c: str) -> Column:
     return parsed_number(F.col(c)) if c in MEASURE_COLUMNS else F.col(c)
 
 
+def compile_wide_rows(spark: SparkSession) -> None:
+    """Have Spark split its code for rows of many columns.
+
+    Java never compiles a method of over 8,000 bytes, and one that handles all
+    columns of a row is longer: it would run many times slower.
+    """
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 def typed_extract(raw: DataFrame) -> DataFrame:
     """One typed row per raw row: strict ISO date, decimal SKU, finite doubles, text unchanged.
 
     `has_house_consumed_cost` records whether the raw field was present at all,
     even when it does not parse; the winner order prefers complete payloads.
     """
+    compile_wide_rows(raw.sparkSession)
     cols = [_typed(c).alias(snake(c)) for c in LANDED_COLUMNS]
     assert set(TEXT_COLUMNS) <= set(LANDED_COLUMNS)
     # Two projections: each text is cast once, then the finite check reads the
@@ -95,11 +105,12 @@ def winner_rank(columns: list[str]) -> Column:
 def latest_version(typed: DataFrame, keep_flag: bool = False) -> DataFrame:
     """One row per (date, store_name, sku), NULLs equal, the first by `winner_order`.
 
-    `row_number() == 1` lets Spark insert a per-partition group limit before
-    the shuffle, so repeated versions are thinned map-side.
+    Rows are dealt out by date, which keeps the versions of a key together, needs no
+    sort before the shuffle, and leaves each date in one task, ready to be
+    written to a table partitioned by date.
     """
     w = Window.partitionBy(*BRONZE_KEY).orderBy(*winner_order())
-    out = typed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    out = typed.repartition("date").withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     cols = BRONZE_COLUMNS + ([HAS_HCC] if keep_flag else [])
     return out.select(*cols)
 

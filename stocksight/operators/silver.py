@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocksight.functions import name_key
 from stocksight.schema import MASTER_ATTRIBUTES, RESOLVED_COLUMNS
 
+# The product key of a row's name.  It follows from the name, so a window over both has the same rows.
+SERIES = "_series"
+
 
 def dedupe_store_master(master: DataFrame) -> DataFrame:
     """One row per upper(trim(outlet_name)), preferring a real city.
@@ -100,7 +104,17 @@ def adc_window(frame_rows: int, ties: list[str] | None = None) -> Window:
     """
     order = [F.col("date").asc_nulls_last(), F.col("sku").asc_nulls_last()]
     order += [F.col(c).asc_nulls_last() for c in ties or []]
-    return Window.partitionBy("store_name", "name").orderBy(*order).rowsBetween(-(frame_rows - 1), 0)
+    return Window.partitionBy("store_name", "name", SERIES).orderBy(*order).rowsBetween(-(frame_rows - 1), 0)
+
+
+def by_series(df: DataFrame) -> DataFrame:
+    """Rows dealt out by store and product key.
+
+    Averages, and the removal of exact duplicates after them, find their rows
+    together and shuffle no more.  Done before the masters are attached, it
+    moves neither their attributes nor the copies that they make.
+    """
+    return df.repartition("store_name", name_key(F.col("name")))
 
 
 def rolling_adc(df: DataFrame, windows: tuple[int, int] = (7, 28)) -> DataFrame:
@@ -116,9 +130,10 @@ def rolling_adc(df: DataFrame, windows: tuple[int, int] = (7, 28)) -> DataFrame:
     """
     short, long_ = windows
     ties = [c for c in MASTER_ATTRIBUTES if c in df.columns]
-    return df.withColumn("adc_7_days", F.avg("sales").over(adc_window(short, ties))).withColumn(
+    return df.withColumn(SERIES, name_key(F.col("name"))).withColumn(
+        "adc_7_days", F.avg("sales").over(adc_window(short, ties))).withColumn(
         "adc_28_days", F.avg("sales").over(adc_window(long_, ties))
-    )
+    ).drop(SERIES)
 
 
 def attach_masters(df: DataFrame, masters: dict[str, DataFrame], dedupe_masters: bool = False,
@@ -142,7 +157,7 @@ def resolve(bronze: DataFrame, masters: dict[str, DataFrame], dedupe_masters: bo
     did; `dedupe_masters` keeps one row per key of every master first, so no
     row is multiplied.  `trim_keys` matches the store master on trimmed names.
     """
-    df = attach_masters(bronze.filter(F.col("store_name").isNotNull()), masters, dedupe_masters, trim_keys)
+    df = attach_masters(by_series(bronze.filter(F.col("store_name").isNotNull())), masters, dedupe_masters, trim_keys)
     df = rolling_adc(df)
     assert all(c in df.columns for c in MASTER_ATTRIBUTES)
     return df.select(*RESOLVED_COLUMNS)

@@ -23,7 +23,7 @@ from stocksight.operators.bronze import HAS_HCC, exclude_stores, latest_version,
 from stocksight.operators.checks import ChecksFailed
 from stocksight.operators.conform import conformed_distinct
 from stocksight.operators.gold import MART_COLUMNS, dim_date, dim_product, dim_store, fact_item_balance, inventory_summary, latest_date, recent_years
-from stocksight.operators.silver import attach_masters, rolling_adc
+from stocksight.operators.silver import attach_masters, by_series, rolling_adc
 from stocksight.plans.extract_job import extract_to_landing
 from stocksight.plans.warehouse import date_filter, declared_checks, read_bronze, touched_dates, upsert_by_rank, write_partitioned_by_date, write_table
 from stocksight.policy import DEFAULT_POLICY, Policy
@@ -37,9 +37,9 @@ CHANGED = "store_name string, product_key bigint, date date"
 def build_layers(spark: SparkSession, raw: DataFrame, masters: dict[str, DataFrame], root: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """First load: store raw, build every layer from it in full, and return the mart."""
     raw.select(*RAW_SCHEMA.fieldNames(), F.lit("first").alias("load")).write.mode("overwrite").partitionBy("load").parquet(f"{root}/raw")
-    write_partitioned_by_date(latest_version(typed_extract(read_raw(spark, root)), keep_flag=True), f"{root}/bronze")
+    write_partitioned_by_date(latest_version(typed_extract(read_raw(spark, root)), keep_flag=True), f"{root}/bronze", together=True)
     bronze = read_bronze(spark, f"{root}/bronze")
-    write_partitioned_by_date(_conformed(rolling_adc(exclude_stores(bronze)), masters), f"{root}/conformed")
+    write_partitioned_by_date(_conformed(rolling_adc(by_series(exclude_stores(bronze))), masters), f"{root}/conformed")
     conformed = spark.read.parquet(f"{root}/conformed")
     write_partitioned_by_date(fact_item_balance(conformed).withColumn("date", _day()), f"{root}/fact_item_balance")
     write_partitioned_by_date(inventory_summary(conformed, latest_date(conformed), policy), f"{root}/inventory_summary")
@@ -119,7 +119,7 @@ def _upsert_bronze(spark: SparkSession, root: str, run_date: dt.date) -> DataFra
     changed = before.exceptAll(after).unionByName(after.exceptAll(before)).where("store_name is not null")
     changed = changed.select("store_name", name_key(F.col("name")).alias("product_key"), "date").distinct()
     changed.write.mode("append").parquet(pending)
-    swap_partitions(merged, bronze, "date", staging)
+    swap_partitions(merged, bronze, "date", staging, together=True)
     return spark.read.schema(CHANGED).parquet(pending)
 
 

@@ -25,10 +25,11 @@ from stocksight.sources.storage import finish_swap, swap_partitions
 def first_and_last_loads(raw: DataFrame) -> DataFrame:
     """Of all loads of a record from a file, the first and the last, or the one if there is no other.
 
-    Records are the same if all their texts are, to the letter.
+    Records are the same if all their texts are, to the letter.  They are dealt out by
+    load and business date, which keeps the rows of a load in few tasks.
     """
     record = [c for c in raw.columns if c != "_ingested_at"]
-    loads = raw.groupBy(*record).agg(F.min("_ingested_at").alias("first"), F.max("_ingested_at").alias("last"))
+    loads = raw.repartition("_load_dt", "Date").groupBy(*record).agg(F.min("_ingested_at").alias("first"), F.max("_ingested_at").alias("last"))
     return loads.withColumn("_ingested_at", F.explode(F.array_distinct(F.array("first", "last")))).select(raw.columns)
 
 
@@ -51,7 +52,7 @@ def compact_raw(spark: SparkSession, raw_path: str, staging: str) -> DataFrame:
         if _fingerprint(raw) != _fingerprint(compacted):
             raise ValueError(f"bronze would change with the compacted rows; {raw_path} was left as it is")
 
-    swap_partitions(first_and_last_loads(raw), raw_path, "_load_dt", staging, check)
+    swap_partitions(first_and_last_loads(raw), raw_path, "_load_dt", staging, check, together=True)
     return spark.read.schema(RAW_SCHEMA).parquet(raw_path).select(*RAW_SCHEMA.fieldNames())
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stocksight.operators.bronze import HAS_HCC, exclude_stores, latest_version, typed_extract
+from stocksight.operators.bronze import HAS_HCC, exclude_stores, typed_extract
 from stocksight.operators.extract import gate_columns, judged_pages, objects_of, request_outcomes
 from stocksight.operators.reports import store_day_totals
 from stocksight.plans.warehouse import (
@@ -107,14 +107,13 @@ def stream_raw_table(
 
 def upsert_bronze_batch(spark: SparkSession, batch: DataFrame, bronze_path: str, staging_path: str) -> list:
     """Merge one batch of raw rows into a bronze store that keeps the completeness flag; return touched dates."""
-    winners = latest_version(typed_extract(batch), keep_flag=True).persist()
-    dates = touched_dates(winners)
+    typed = typed_extract(batch)
+    dates = touched_dates(typed)
     if dates:
         finish_swap(spark, bronze_path, "date", staging_path)
         stored = read_bronze(spark, bronze_path, extra=[HAS_HCC])
         stored = None if stored is None else stored.filter(date_filter(dates))
-        swap_partitions(upsert_by_rank(stored, winners), bronze_path, "date", staging_path)
-    winners.unpersist()
+        swap_partitions(upsert_by_rank(stored, typed), bronze_path, "date", staging_path, together=True)
     return dates
 
 
