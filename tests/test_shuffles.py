@@ -20,13 +20,23 @@ def stock(spark):
     return raw_rows(spark, [{"Date": d, "Store_Name": f"Mall {s}", "SKU": str(i), "NAME": f"Item {i}"} for d in DATES for s in range(4) for i in range(5)])
 
 
+def tasks_of(df, *columns: str) -> list[int]:
+    """In how many tasks each value of the columns is, while small partitions are left apart."""
+    spark, setting = df.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        placed = df.withColumn("task", F.spark_partition_id()).select(*columns, "task").distinct()
+        return [r["count"] for r in placed.groupBy(*columns).count().collect()]
+    finally:
+        spark.conf.unset(setting)
+
+
 def exchanges(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
 def test_each_date_of_bronze_is_in_one_task(spark):
-    tasks = latest_version(typed_extract(stock(spark))).groupBy("date").agg(F.count_distinct(F.spark_partition_id()).alias("n"))
-    assert [r["n"] for r in tasks.collect()] == [1] * len(DATES)
+    assert tasks_of(latest_version(typed_extract(stock(spark))), "date") == [1] * len(DATES)
 
 
 def test_duplicates_are_removed_without_another_shuffle(spark, sf001):
@@ -35,5 +45,4 @@ def test_duplicates_are_removed_without_another_shuffle(spark, sf001):
 
 
 def test_loads_of_a_record_are_dealt_out_by_load_and_date(spark):
-    tasks = first_and_last_loads(stock(spark)).groupBy("_load_dt", "Date").agg(F.count_distinct(F.spark_partition_id()).alias("n"))
-    assert [r["n"] for r in tasks.collect()] == [1] * len(DATES)
+    assert tasks_of(first_and_last_loads(stock(spark)), "_load_dt", "Date") == [1] * len(DATES)
