@@ -6,11 +6,15 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from compare import spark_rows
 from stocksight.operators.bronze import latest_version, typed_extract
 from stocksight.operators.conform import conformed_distinct
 from stocksight.operators.silver import resolve
 from stocksight.plans.upkeep import first_and_last_loads
+from stocksight.plans.warehouse import read_bronze
+from stocksight.sources.storage import new_work_dir
 from stocksight.sources.tables import read_masters
+from stocksight.streaming.jobs import upsert_bronze_batch
 from test_upkeep import raw_rows
 
 DATES = [str(dt.date(2025, 3, 1) + dt.timedelta(days=d)) for d in range(5)]
@@ -46,3 +50,12 @@ def test_duplicates_are_removed_without_another_shuffle(spark, sf001):
 
 def test_loads_of_a_record_are_dealt_out_by_load_and_date(spark):
     assert tasks_of(first_and_last_loads(stock(spark)), "_load_dt", "Date") == [1] * len(DATES)
+
+
+def test_batches_in_any_order_give_the_bronze_of_a_full_build(spark):
+    root = new_work_dir(spark, "batches")
+    first = stock(spark)
+    later = first.where("SKU < '3'").withColumn("Sales", F.lit("7.5")).withColumn("_ingested_at", F.lit("2025-04-01").cast("timestamp_ntz"))
+    for batch in (later, first):
+        upsert_bronze_batch(spark, batch, f"{root}/bronze", f"{root}/staging")
+    assert spark_rows(read_bronze(spark, f"{root}/bronze")) == spark_rows(latest_version(typed_extract(first.unionByName(later))))
