@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from stocksight.operators.bronze import latest_version, typed_extract
 from stocksight.operators.conform import conformed_distinct
-from stocksight.operators.silver import resolve
+from stocksight.operators.silver import dedupe_store_master, resolve
+from stocksight.plans import layers
 from stocksight.plans.upkeep import first_and_last_loads
 from stocksight.plans.warehouse import read_bronze
 from stocksight.sources.storage import new_work_dir
@@ -48,6 +49,11 @@ def test_duplicates_are_removed_without_another_shuffle(spark, sf001):
     assert exchanges(conformed_distinct(resolved)) == exchanges(resolved)
 
 
+def test_versions_averages_and_duplicates_share_one_shuffle(spark, sf001):
+    of_master = exchanges(dedupe_store_master(read_masters(spark, sf001)["store_master_data"]))
+    assert exchanges(layers.conformed(spark, sf001)) == 1 + of_master
+
+
 def test_loads_of_a_record_are_dealt_out_by_load_and_date(spark):
     assert tasks_of(first_and_last_loads(stock(spark)), "_load_dt", "Date") == [1] * len(DATES)
 
