@@ -31,7 +31,7 @@ def conformed_distinct(resolved: DataFrame, clean_names_first: bool = False) ->
     Keys are computed before the name is cleaned, so quote or spacing variants
     of one name keep different product keys; `clean_names_first` hashes the
     cleaned name instead, giving them one key.  `distinct` needs a shuffle only
-    if the rows are not dealt out by store and product key yet (`by_series`).
+    if the rows are not dealt out by store yet (`by_store`).
     """
     df = exclude_stores(resolved)
     if clean_names_first:

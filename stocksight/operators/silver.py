@@ -107,14 +107,15 @@ def adc_window(frame_rows: int, ties: list[str] | None = None) -> Window:
     return Window.partitionBy("store_name", "name", SERIES).orderBy(*order).rowsBetween(-(frame_rows - 1), 0)
 
 
-def by_series(df: DataFrame) -> DataFrame:
-    """Rows dealt out by store and product key.
+def by_store(df: DataFrame) -> DataFrame:
+    """Rows dealt out by store.
 
     Averages, and the removal of exact duplicates after them, find their rows
     together and shuffle no more.  Done before the masters are attached, it
-    moves neither their attributes nor the copies that they make.
+    moves neither their attributes nor the copies that they make.  Rows of one
+    store share many texts, so they are shuffled in fewer bytes than by item.
     """
-    return df.repartition("store_name", name_key(F.col("name")))
+    return df.repartition("store_name")
 
 
 def rolling_adc(df: DataFrame, windows: tuple[int, int] = (7, 28)) -> DataFrame:
@@ -159,7 +160,7 @@ def resolve(bronze: DataFrame, masters: dict[str, DataFrame], dedupe_masters: bo
     `together` says that each store's rows are in one task already.
     """
     df = bronze.filter(F.col("store_name").isNotNull())
-    df = attach_masters(df if together else by_series(df), masters, dedupe_masters, trim_keys)
+    df = attach_masters(df if together else by_store(df), masters, dedupe_masters, trim_keys)
     df = rolling_adc(df)
     assert all(c in df.columns for c in MASTER_ATTRIBUTES)
     return df.select(*RESOLVED_COLUMNS)

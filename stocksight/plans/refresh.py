@@ -23,7 +23,7 @@ from stocksight.operators.bronze import HAS_HCC, exclude_stores, latest_version,
 from stocksight.operators.checks import ChecksFailed
 from stocksight.operators.conform import conformed_distinct
 from stocksight.operators.gold import MART_COLUMNS, dim_date, dim_product, dim_store, fact_item_balance, inventory_summary, latest_date, recent_years
-from stocksight.operators.silver import attach_masters, by_series, rolling_adc
+from stocksight.operators.silver import attach_masters, by_store, rolling_adc
 from stocksight.plans.extract_job import extract_to_landing
 from stocksight.plans.warehouse import date_filter, declared_checks, read_bronze, touched_dates, upsert_by_rank, write_partitioned_by_date, write_table
 from stocksight.policy import DEFAULT_POLICY, Policy
@@ -39,7 +39,7 @@ def build_layers(spark: SparkSession, raw: DataFrame, masters: dict[str, DataFra
     raw.select(*RAW_SCHEMA.fieldNames(), F.lit("first").alias("load")).write.mode("overwrite").partitionBy("load").parquet(f"{root}/raw")
     write_partitioned_by_date(latest_version(typed_extract(read_raw(spark, root)), keep_flag=True), f"{root}/bronze", together=True)
     bronze = read_bronze(spark, f"{root}/bronze")
-    write_partitioned_by_date(_conformed(rolling_adc(by_series(exclude_stores(bronze))), masters), f"{root}/conformed")
+    write_partitioned_by_date(_conformed(rolling_adc(by_store(exclude_stores(bronze))), masters), f"{root}/conformed")
     conformed = spark.read.parquet(f"{root}/conformed")
     write_partitioned_by_date(fact_item_balance(conformed).withColumn("date", _day()), f"{root}/fact_item_balance")
     write_partitioned_by_date(inventory_summary(conformed, latest_date(conformed), policy), f"{root}/inventory_summary")

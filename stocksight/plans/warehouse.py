@@ -29,7 +29,7 @@ from stocksight.operators.gold import (
     inventory_summary,
     latest_date,
 )
-from stocksight.operators.silver import by_series, resolve
+from stocksight.operators.silver import by_store, resolve
 from stocksight.policy import DEFAULT_POLICY, Policy
 from stocksight.schema import BRONZE_COLUMNS, BRONZE_KEY, SKU_TYPE
 from stocksight.sources.storage import finish_swap, is_empty, read_parquet_or_none, swap_partitions
@@ -52,7 +52,7 @@ BRONZE_SCHEMA = T.StructType(
 
 def write_partitioned_by_date(df: DataFrame, path: str, together: bool = False) -> None:
     """Write a whole table partitioned by `date`; `together` says that each date is in one task already."""
-    (df if together else df.hint("rebalance", "date")).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
+    (df if together else df.hint("rebalance", "date")).write.mode("overwrite").option("compression", "zstd").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
 
 
 def read_bronze(spark: SparkSession, path: str, extra: list[str] | None = None) -> DataFrame | None:
@@ -132,7 +132,7 @@ def upsert_by_rank(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Full rebuild of a table: overwrite, then read back."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -189,7 +189,7 @@ def build_warehouse(
     bronze = build_bronze_incremental(spark, raw, f"{root}/bronze/item_balance", f"{root}/staging/bronze",
                                       full_refresh=full_refresh)
     resolved = write_table(resolve(bronze, masters, dedupe_masters, trim_keys), f"{root}/silver/resolved")
-    conformed = write_table(conformed_distinct(by_series(resolved), clean_names_first), f"{root}/silver/conformed")
+    conformed = write_table(conformed_distinct(by_store(resolved), clean_names_first), f"{root}/silver/conformed")
     as_of = as_of or latest_date(conformed)
     gold = {
         "fact_item_balance": fact_item_balance(conformed),
@@ -223,7 +223,7 @@ def materialize_layers(
     written = []
     resolved = write_table(resolve(bronze, masters), f"{root}/silver/resolved")
     written.append(("silver", "build_resolved", resolved))
-    conformed = write_table(conformed_distinct(by_series(resolved)), f"{root}/silver/conformed_distinct")
+    conformed = write_table(conformed_distinct(by_store(resolved)), f"{root}/silver/conformed_distinct")
     written.append(("silver", "conformed_distinct", conformed))
     as_of = as_of or latest_date(conformed)
     for name, df in {
